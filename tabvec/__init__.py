@@ -12,3 +12,11 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions and classes of this package are shipped to executors by value, so Python workers
+# need no installed copy of the package (only its third-party imports).
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -27,12 +27,16 @@ from pyspark.sql import types as T
 
 METRICS = ("dot", "l2")
 
-RESULT_SCHEMA = T.StructType([
-    T.StructField("query_id", T.LongType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("id", T.LongType()),
-    T.StructField("score", T.DoubleType()),
-])
+def result_schema(id_type: T.DataType = T.LongType()) -> T.StructType:
+    return T.StructType([
+        T.StructField("query_id", T.LongType()),
+        T.StructField("rank", T.IntegerType()),
+        T.StructField("id", id_type),
+        T.StructField("score", T.DoubleType()),
+    ])
+
+
+RESULT_SCHEMA = result_schema()
 
 _PAIR_CHUNK = 8192  # candidate pairs re-scored per numpy step (bounds task memory)
 
@@ -64,7 +68,7 @@ def top_k_block(Q: np.ndarray, qids: np.ndarray, C: np.ndarray, cids: np.ndarray
         e = s + _PAIR_CHUNK
         score[s:e] = exact_scores(Q[qi[s:e]], C[ci[s:e]], metric)
     key = -score if metric == "dot" else score
-    order = np.lexsort((cids[ci], key, qi))
+    order = _lexsort([cids[ci], key, qi])
     qi, ci, score = qi[order], ci[order], score[order]
     starts = np.flatnonzero(np.r_[True, qi[1:] != qi[:-1]])
     lengths = np.diff(np.r_[starts, len(qi)])
@@ -73,6 +77,14 @@ def top_k_block(Q: np.ndarray, qids: np.ndarray, C: np.ndarray, cids: np.ndarray
     return qids[qi[keep]], rank[keep], cids[ci[keep]], score[keep]
 
 
+def _lexsort(keys: list[np.ndarray]) -> np.ndarray:
+    """Indices sorting by the last key, then the one before, ...; works for object (string) keys."""
+    order = np.arange(len(keys[0]))
+    for key in keys:
+        order = order[np.argsort(key[order], kind="stable")]
+    return order
+
+
 def _stack(col: pd.Series) -> np.ndarray:
     if len(col) == 0:
         return np.empty((0, 0), dtype=np.float64)
@@ -81,16 +93,20 @@ def _stack(col: pd.Series) -> np.ndarray:
 
 def _kernel(qdf: pd.DataFrame, cdf: pd.DataFrame, k: int, metric: str) -> pd.DataFrame:
     if len(qdf) == 0 or len(cdf) == 0:
-        return pd.DataFrame({"query_id": [], "rank": [], "id": [], "score": []}).astype(
-            {"query_id": "int64", "rank": "int32", "id": "int64", "score": "float64"}
-        )
+        return pd.DataFrame({"query_id": pd.Series([], dtype="int64"), "rank": pd.Series([], dtype="int32"),
+                             "id": pd.Series([], dtype=cdf["id"].dtype), "score": pd.Series([], dtype="float64")})
     q_id, rank, c_id, score = top_k_block(
         _stack(qdf["vector"]), qdf["query_id"].to_numpy(np.int64),
-        _stack(cdf["vector"]), cdf["id"].to_numpy(np.int64), k, metric,
+        _stack(cdf["vector"]), cdf["id"].to_numpy(), k, metric,
     )
     return pd.DataFrame({"query_id": q_id, "rank": rank.astype(np.int32), "id": c_id, "score": score})
 
 
+def block_of(key: str, blocks: int):
+    """Block number in [0, blocks) from a hash of ``key``, as int."""
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+
+
 def knn(
     corpus: DataFrame,
     queries: DataFrame,
@@ -103,25 +119,28 @@ def knn(
     rank from 0; ``dot`` ranks by inner product descending, ``l2`` by Euclidean distance
     ascending; ties go to the lower id.
 
-    Both inputs are counted once to size the blocks, so pass materialized tables.
+    The corpus id may be any orderable type (bigint or string). Both inputs are counted once
+    to size the blocks, so pass materialized tables.
     """
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
     n_c, n_q = corpus.count(), queries.count()
     bc = max(1, math.ceil(n_c / block_rows))
     bq = max(1, math.ceil(n_q / block_rows))
+    # Block ids are ints on both sides: co-group keys must have identical types to co-locate.
     q = queries.select(
         "query_id", "vector",
-        F.pmod(F.xxhash64("query_id"), F.lit(bq)).alias("qb"),
+        block_of("query_id", bq).alias("qb"),
         F.explode(F.sequence(F.lit(0), F.lit(bc - 1))).alias("cb"),
     )
     c = corpus.select(
         "id", "vector",
-        F.pmod(F.xxhash64("id"), F.lit(bc)).alias("cb"),
+        block_of("id", bc).alias("cb"),
         F.explode(F.sequence(F.lit(0), F.lit(bq - 1))).alias("qb"),
     )
     kernel = partial(_kernel, k=k, metric=metric)
-    scored = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(kernel, RESULT_SCHEMA)
+    schema = result_schema(corpus.schema["id"].dataType)
+    scored = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(kernel, schema)
     if bc == 1:
         return scored
     order = F.desc("score") if metric == "dot" else F.asc("score")
