@@ -8,10 +8,15 @@ product scores the block pair, and only each query's best candidates leave the t
 the corpus spans several blocks, the per-block winners (k per query per block) are merged
 with a per-query top-k window, which Spark evaluates as a group limit before the shuffle.
 
-Exactness: the matrix product is only used to *select* candidates. Every candidate within a
-small tolerance of the k-th best is re-scored with a strictly left-to-right sum in double —
-the same order as ``aggregate(zip_with(...))`` in SQL — and ranked by (score, id). Near-ties
-at the cut therefore resolve exactly as a sequential evaluation would.
+Exactness: the matrix product (in float32, for speed) is only used to *select* candidates.
+Every candidate within a tolerance of the k-th best — far wider than the product's rounding
+error — is re-scored with a strictly left-to-right sum in double, the same order as
+``aggregate(zip_with(...))`` in SQL, and ranked by (score, id). Near-ties at the cut therefore
+resolve exactly as a sequential evaluation would.
+
+Parallelism: the co-group stage is CPU-bound, so its partition count is set explicitly to the
+number of block pairs (adaptive execution would merge the small shuffle into a few tasks),
+and blocks are made small enough that there are several block pairs per core.
 """
 
 from __future__ import annotations
@@ -55,13 +60,15 @@ def top_k_block(Q: np.ndarray, qids: np.ndarray, C: np.ndarray, cids: np.ndarray
     kk = min(k, nc)
     if nq == 0 or kk == 0:
         return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.float64),)
-    prod = Q @ C.T
+    Q32, C32 = Q.astype(np.float32), C.astype(np.float32)
+    prod = Q32 @ C32.T
     if metric == "dot":
         cost = -prod
     else:
-        cost = (Q * Q).sum(axis=1)[:, None] + (C * C).sum(axis=1)[None, :] - 2.0 * prod
+        cost = (Q32 * Q32).sum(axis=1)[:, None] + (C32 * C32).sum(axis=1)[None, :] - 2.0 * prod
     cut = np.partition(cost, kk - 1, axis=1)[:, kk - 1]
-    tol = 1e-9 * (1.0 + np.abs(cut))
+    scale = np.sqrt(np.maximum((Q32 * Q32).sum(axis=1), 1e-30))  # query norm bounds the error
+    tol = 1e-4 * (1.0 + np.abs(cut) + scale)
     qi, ci = np.nonzero(cost <= (cut + tol)[:, None])
     score = np.empty(len(qi), dtype=np.float64)
     for s in range(0, len(qi), _PAIR_CHUNK):
@@ -107,12 +114,30 @@ def block_of(key: str, blocks: int):
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
+def plan_blocks(n_q: int, n_c: int, block_rows: int, min_groups: int) -> tuple[int, int]:
+    """(query blocks, corpus blocks): at most ``block_rows`` rows per block, and at least
+    ``min_groups`` block pairs when the data allows it (blocks never drop below 256 rows)."""
+    bq = max(1, math.ceil(n_q / block_rows))
+    bc = max(1, math.ceil(n_c / block_rows))
+    while bq * bc < min_groups:
+        grow_q = n_q / (bq + 1) >= 256
+        grow_c = n_c / (bc + 1) >= 256
+        if not (grow_q or grow_c):
+            break
+        if grow_q and (n_q / bq >= n_c / bc or not grow_c):
+            bq += 1
+        else:
+            bc += 1
+    return bq, bc
+
+
 def knn(
     corpus: DataFrame,
     queries: DataFrame,
     k: int,
     metric: str = "dot",
     block_rows: int = 2048,
+    min_groups: int | None = None,
 ) -> DataFrame:
     """Exact top-``k`` per query: ``corpus (id bigint, vector array<float>)`` searched by
     ``queries (query_id bigint, vector array<float>)``. Returns (query_id, rank, id, score),
@@ -125,8 +150,10 @@ def knn(
     if metric not in METRICS:
         raise ValueError(f"metric must be one of {METRICS}")
     n_c, n_q = corpus.count(), queries.count()
-    bc = max(1, math.ceil(n_c / block_rows))
-    bq = max(1, math.ceil(n_q / block_rows))
+    if min_groups is None:
+        min_groups = 2 * corpus.sparkSession.sparkContext.defaultParallelism
+    bq, bc = plan_blocks(n_q, n_c, block_rows, min_groups)
+    groups = bq * bc
     # Block ids are ints on both sides: co-group keys must have identical types to co-locate.
     q = queries.select(
         "query_id", "vector",
@@ -140,6 +167,8 @@ def knn(
     )
     kernel = partial(_kernel, k=k, metric=metric)
     schema = result_schema(corpus.schema["id"].dataType)
+    q = q.repartition(groups, "qb", "cb")
+    c = c.repartition(groups, "qb", "cb")
     scored = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(kernel, schema)
     if bc == 1:
         return scored

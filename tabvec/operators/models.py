@@ -46,15 +46,36 @@ class HashingEmbedder:
     chosen by the token's MD5; the sum is L2-normalised unless it is zero. It measures word
     overlap, not meaning, and stands in for a real model in tests and offline runs."""
 
+    _CACHE_LIMIT = 1 << 20  # token codes remembered per worker; cleared when full
+
     def __init__(self, dimensions: int = 768):
         self.dimensions = dimensions
+        self._codes: dict[str, int] = {}
 
-    def embed_one(self, text: str) -> np.ndarray:
-        v = np.zeros(self.dimensions, dtype=np.float64)
-        for token in text.lower().split():
+    def __getstate__(self):
+        return {"dimensions": self.dimensions}
+
+    def __setstate__(self, state):
+        self.__init__(state["dimensions"])
+
+    def _code(self, token: str) -> int:
+        """2 * bucket + (1 if the sign is negative); MD5 is computed once per distinct token."""
+        code = self._codes.get(token)
+        if code is None:
             h = hashlib.md5(token.encode("utf-8")).digest()
-            bucket = int.from_bytes(h[:8], "big") % self.dimensions
-            v[bucket] += 1.0 if h[8] & 1 == 0 else -1.0
+            code = 2 * (int.from_bytes(h[:8], "big") % self.dimensions) + (h[8] & 1)
+            if len(self._codes) >= self._CACHE_LIMIT:
+                self._codes.clear()
+            self._codes[token] = code
+        return code
+
+    def embed_one(self, text: str) -> np.ndarray:
+        tokens = text.lower().split()
+        if not tokens:
+            return np.zeros(self.dimensions, dtype=np.float32)
+        codes = np.fromiter((self._code(t) for t in tokens), dtype=np.int64, count=len(tokens))
+        counts = np.bincount(codes, minlength=2 * self.dimensions).astype(np.float64)
+        v = counts[0::2] - counts[1::2]
         norm = np.sqrt(np.dot(v, v))
         if norm > 0:
             v /= norm
@@ -112,11 +133,28 @@ def _error_text(e: BaseException) -> str:
     return f"{type(e).__name__}: {e}"
 
 
+def spread(df: DataFrame, parallelism: int | None = None, key: str | None = None) -> DataFrame:
+    """Give a Python-heavy stage at least ``parallelism`` tasks (default: the cluster's).
+
+    A large table already has many input splits and is left as it is; a small one (one file,
+    one row group) would otherwise run its model calls or parsing in a single task. With
+    ``key``, rows sharing a key stay in one task. An explicit partition count is not merged
+    away by adaptive execution."""
+    if df.isStreaming:
+        return df
+    p = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if key is not None:
+        return df.repartition(max(p, df.rdd.getNumPartitions()), key)
+    if df.rdd.getNumPartitions() < p:
+        return df.repartition(p)
+    return df
+
+
 def _rate_split(df: DataFrame, calls_per_second: float | None, parallelism: int | None,
                 key: str | None) -> tuple[DataFrame, float | None]:
     """Fix the number of tasks when a job-wide rate is set, and return the per-task rate."""
     if not calls_per_second:
-        return df, None
+        return spread(df, parallelism, key), None
     p = parallelism or df.sparkSession.sparkContext.defaultParallelism
     df = df.repartition(p, key) if key else df.repartition(p)
     return df, calls_per_second / p
@@ -182,8 +220,6 @@ def embed_texts(
     schema = T.StructType(df.schema.fields + EMBED_FIELDS)
     df, per_task = _rate_split(df, calls_per_second, parallelism, batch_col)
     if batch_col is not None:
-        if not calls_per_second:
-            df = df.repartition(batch_col)
         df = df.sortWithinPartitions(batch_col, *order_cols)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from tabvec.operators.models import spread
+
 # Elements whose whole content is not visible text.
 HIDDEN_TAGS = {"script", "style"}
 # Elements that start a new paragraph (block-level) in the extracted text.
@@ -152,12 +154,12 @@ def chunk_column(text: Column | str, chunk_size: int = 500) -> Column:
 
 def pages_to_documents(pages: DataFrame, html_col: str = "html", keys: Sequence[str] = ("page_id", "url")) -> DataFrame:
     """(keys..., title, text) per page."""
-    parsed = pages.select(*keys, page_text(html_col).alias("_doc"))
+    parsed = spread(pages).select(*keys, page_text(html_col).alias("_doc"))
     return parsed.select(*keys, F.col("_doc.title").alias("title"), F.col("_doc.text").alias("text"))
 
 
 def chunk_documents(docs: DataFrame, text_col: str, keys: Sequence[str], chunk_size: int = 500) -> DataFrame:
     """One row per chunk: (keys..., chunk_no int, text); rows without text give no chunks."""
-    chunked = docs.select(*keys, chunk_column(text_col, chunk_size).alias("_chunks"))
+    chunked = spread(docs).select(*keys, chunk_column(text_col, chunk_size).alias("_chunks"))
     exploded = chunked.select(*keys, F.posexplode("_chunks").alias("chunk_no", "text"))
     return exploded.select(*keys, F.col("chunk_no").cast("int").alias("chunk_no"), "text")
