@@ -337,3 +337,15 @@ f AS (SELECT r.*, CASE
       FROM film_ratings r LEFT JOIN k ON r.movieId = k.movieId)
 SELECT userId, movieId, rating, timestamp, reason IS NULL AS valid, reason FROM f
 """
+
+
+def rating_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rating rows fail validation, per reason (the quarantine's audit line)."""
+    films, ratings, _ = _tables(spark, data_dir)
+    flagged = flag_ratings(ratings, films).filter(~F.col("valid"))
+    return flagged.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rows"))
+
+
+RATING_QUARANTINE_SUMMARY_SQL = f"""
+SELECT reason, count(*) AS n_rows FROM ({VALIDATE_RATINGS_SQL}) v WHERE NOT valid GROUP BY reason
+"""

@@ -37,6 +37,12 @@ def scan_embeddings_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid
 
 
+def vector_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many export records are quarantined, per reason (id, null, dimension, element, conflict)."""
+    _, bad = checked_vectors(read_table(spark, data_dir, "question_vectors"))
+    return bad.groupBy("reason").agg(F.count(F.lit(1)).alias("n_records"))
+
+
 def filter_embedded(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "question_vectors")
     return records.filter(F.col("embedding").isNotNull()).select("id", "embedding")
@@ -151,3 +157,25 @@ EMBEDDING_TO_JSON_SQL = f"""
 SELECT id, to_json({{'id': CAST(id AS VARCHAR), 'embedding': list_transform(embedding, lambda x: CAST(x AS VARCHAR))}}) AS record
 FROM ({VALID_VECTORS_SQL}) v
 """
+
+_ELEMENT_OK = (
+    "coalesce(regexp_full_match(trim(e), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+    "AND isfinite(TRY_CAST(trim(e) AS FLOAT)), false)"
+)
+VECTOR_QUARANTINE_SUMMARY_SQL = f"""
+WITH t AS (
+  SELECT id AS raw_id, embedding,
+    CASE WHEN regexp_full_match(trim(id), '[+-]?[0-9]+') THEN TRY_CAST(trim(id) AS BIGINT) END AS vid,
+    list_transform(embedding, lambda e: TRY_CAST(trim(e) AS FLOAT)) AS vec
+  FROM question_vectors),
+r AS (
+  SELECT *, CASE WHEN vid IS NULL THEN 'id' WHEN embedding IS NULL THEN 'null'
+                 WHEN len(embedding) <> 768 THEN 'dimension'
+                 WHEN NOT list_bool_and(list_transform(embedding, lambda e: {_ELEMENT_OK})) THEN 'element' END AS reason
+  FROM t),
+c AS (SELECT vid FROM (SELECT DISTINCT vid, vec FROM r WHERE reason IS NULL) d GROUP BY vid HAVING count(*) > 1)
+SELECT reason, count(*) AS n_records FROM (
+  SELECT reason FROM r WHERE reason IS NOT NULL
+  UNION ALL SELECT 'conflict' FROM r WHERE reason IS NULL AND vid IN (SELECT vid FROM c)) q
+GROUP BY reason
+"""

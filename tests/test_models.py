@@ -90,3 +90,9 @@ def test_export_pages_and_resume(spark):
     a = sorted(map(tuple, read_pages(spark, full).collect()))
     b = sorted(map(tuple, read_pages(spark, part).collect()))
     assert a == b and len(a) == 12
+
+
+def test_export_page_counts(spark, data_dir, duck):
+    from tabvec.plans.questions import EXPORT_PAGE_COUNTS_SQL
+    from tests.conftest import assert_same_bag
+    assert_same_bag(embeddings.export_page_counts(spark, data_dir), duck, EXPORT_PAGE_COUNTS_SQL)

@@ -25,6 +25,7 @@ CASES = {
     "global_sum_count": (films.global_sum_count, films.GLOBAL_SUM_COUNT_SQL),
     "global_stddev": (films.global_stddev, films.GLOBAL_STDDEV_SQL),
     "validate_ratings": (films.validate_ratings, films.VALIDATE_RATINGS_SQL),
+    "rating_quarantine_summary": (films.rating_quarantine_summary, films.RATING_QUARANTINE_SUMMARY_SQL),
     "clean_people": (people.clean_people, people.CLEAN_PEOPLE_SQL),
     "cast_int": (people.cast_int, people.CAST_INT_SQL),
     "recode_gender": (people.recode_gender_codes, people.RECODE_GENDER_SQL),

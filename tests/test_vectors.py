@@ -14,6 +14,7 @@ from tests.conftest import assert_same_bag
 CASES = {
     "scan_embeddings_jsonl": (vectors.scan_embeddings_jsonl, vectors.SCAN_EMBEDDINGS_JSONL_SQL),
     "filter_embedded": (vectors.filter_embedded, vectors.FILTER_EMBEDDED_SQL),
+    "vector_quarantine_summary": (vectors.vector_quarantine_summary, vectors.VECTOR_QUARANTINE_SUMMARY_SQL),
     "vector_dimensions": (vectors.vector_dimensions, vectors.VECTOR_DIMENSIONS_SQL),
     "knn_exact": (vectors.knn_exact, vectors.KNN_EXACT_SQL),
     "knn_exact_l2": (vectors.knn_exact_l2, vectors.KNN_EXACT_L2_SQL),
