@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabvec.functions.scalars import first_paren_year, trailing_year
-from tabvec.operators.ratings import mean_of, per_film_sums, weighted_film_sums
+from tabvec.operators.materialize import materialize
+from tabvec.operators.ratings import mean_of, weighted_film_sums
 from tabvec.sources.parquet import write_parquet
 from tabvec.sources.tables import read_table
 from tabvec.workspace import run_dir
@@ -205,15 +206,19 @@ def top_rated(ratings: DataFrame, films: DataFrame, min_ratings: int = 50, n: in
     """The ``n`` films with the highest mean rating among those with ``min_ratings`` ratings.
 
     The top-n is a distributed take-ordered (per-partition top-n, then a merge of n rows per
-    partition); only those n rows, a proven bound, are broadcast for the title lookup."""
+    partition), stored once so the rating table is aggregated once. Only the n chosen ids, a
+    proven bound, are broadcast: they semi-filter the film table before its titles are looked
+    up, so the film table is never broadcast or shuffled whole."""
     stats = ratings.groupBy("movieId").agg(
         F.count("rating").alias("n_ratings"), F.avg("rating").alias("avg_rating")
     )
-    top = stats.filter(F.col("n_ratings") >= min_ratings).orderBy(
-        F.desc("avg_rating"), F.asc("movieId")
-    ).limit(n)
-    titles = films.groupBy("movieId").agg(F.min("title").alias("title"))
-    named = titles.join(F.broadcast(top), "movieId", "right")
+    top = materialize(
+        stats.filter(F.col("n_ratings") >= min_ratings).orderBy(F.desc("avg_rating"), F.asc("movieId")).limit(n),
+        "top_rated",
+    )
+    chosen = films.join(F.broadcast(top.select("movieId")), "movieId", "left_semi")
+    titles = chosen.groupBy("movieId").agg(F.min("title").alias("title"))
+    named = top.join(titles, "movieId", "left")
     order = Window.orderBy(F.desc("avg_rating"), F.asc("movieId"))
     return named.select(
         F.row_number().over(order).cast("int").alias("rank"),

@@ -21,6 +21,7 @@ CASES = {
     "neighbour_links": (vectors.neighbour_links, vectors.NEIGHBOUR_LINKS_SQL),
     "neighbour_titles": (vectors.neighbour_titles, vectors.NEIGHBOUR_TITLES_SQL),
     "question_pages": (questions.question_pages_job, questions.QUESTION_PAGES_SQL),
+    "question_pages_sql": (questions.question_pages_sql, questions.QUESTION_PAGES_SQL),
     "compose_question_text": (questions.compose_question_text, questions.COMPOSE_QUESTION_TEXT_SQL),
     "export_page_summary": (questions.export_page_summary, questions.EXPORT_PAGE_SUMMARY_SQL),
 }
@@ -66,3 +67,17 @@ def test_blocked_search_equals_single_block(spark):
     assert l2_one == l2_many
     top = {(r.query_id, r.rank): r.id for r in l2_one}
     assert top[(6, 0)] == 5 and top[(5, 0)] == 5
+
+
+def test_pages_resume_from_a_page_number(spark):
+    rows = [(i, f"t{i}", "b", 1, 1000 - i) for i in range(12)]
+    qs = spark.createDataFrame(rows, "id bigint, title string, body string, Score bigint, View_Count bigint")
+    from tabvec.operators.questions import question_pages
+    got = question_pages(qs, max_rows=12, rows_per_chunk=5, start_chunk=1).collect()
+    assert sorted((r.chunk_id, r.pos) for r in got) == [(1, p) for p in range(5, 10)] + [(2, 10), (2, 11)]
+
+
+def test_sample_is_repeatable(spark, data_dir):
+    a = questions.sample_queries(spark, data_dir).collect()
+    b = questions.sample_queries(spark, data_dir).collect()
+    assert a == b and len(a) == 1 and a[0].pos < 100
