@@ -26,10 +26,12 @@ def _first_arrival(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState
         for _ in frames:
             pass
         return
-    rows = pd.concat(list(frames), ignore_index=True)
-    first = rows.sort_values(["_mtime", "_file", "_row"], kind="stable").iloc[0]
+    first = min(
+        (row for pdf in frames for row in zip(pdf["_mtime"], pdf["_file"], pdf["_row"], pdf["text"])),
+        key=lambda r: r[:3],
+    )
     state.update((True,))
-    yield pd.DataFrame({"id": [key[0]], "text": [first["text"]]})
+    yield pd.DataFrame({"id": [key[0]], "text": [first[3]]})
 
 
 def first_texts(questions: DataFrame) -> DataFrame:
