@@ -12,6 +12,10 @@ from pyspark.sql import types as T
 # A plain decimal or scientific number ('1e-05' yes; 'nan', 'inf', '' and hex floats no).
 NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_ID = r"^[+-]?[0-9]+$"
+# Characters of plain numbers, blanks and the ',' used to join a vector's elements. A string
+# of only these characters that the float parser accepts is exactly a NUMBER with blanks
+# around it: the parser's other forms ('NaN', 'Infinity', '1.5d', '0x1p3') need other letters.
+NUMBER_CHARS = r"^[0-9eE+\-. ,]*$"
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
@@ -21,22 +25,26 @@ EXPORT_SCHEMA = T.StructType([
 
 def tag_records(records: DataFrame, dimensions: int = 768) -> DataFrame:
     """Per record: parsed ``vec_id`` (bigint), ``vector`` (array<float>) and ``reason`` — null when
-    the record is usable, else the first failing check: 'id', 'null', 'dimension' or 'element'."""
+    the record is usable, else the first failing check: 'id', 'null', 'dimension' or 'element'.
+
+    Elements are checked with whole-array expressions (one character scan of the joined
+    elements, an array cast, null and range checks), which stay in generated code instead of
+    evaluating a lambda per element."""
     id_text = F.trim(F.col("id"))
     vec_id = F.when(id_text.rlike(INTEGER_ID), id_text.try_cast("bigint"))
-    elems = F.transform("embedding", lambda e: F.trim(e))
-    floats = F.transform(elems, lambda e: F.when(e.rlike(NUMBER), e.try_cast("float")))
-    finite = F.forall(
-        floats, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")).cast("float"))
-    )
+    vector = F.col("embedding").try_cast(T.ArrayType(T.FloatType()))
+    inf = F.lit(float("inf")).cast("float")
+    parsed = F.size(F.array_compact(vector)) == F.size(vector)
+    finite = (F.array_max(vector) < inf) & (F.array_min(vector) > -inf)
+    plain = F.array_join("embedding", ",").rlike(NUMBER_CHARS)
     reason = (
         F.when(vec_id.isNull(), F.lit("id"))
         .when(F.col("embedding").isNull(), F.lit("null"))
         .when(F.size("embedding") != dimensions, F.lit("dimension"))
-        .when(~finite, F.lit("element"))
+        .when(~(plain & parsed & finite), F.lit("element"))
     )
     return records.select(
-        "id", "embedding", vec_id.alias("vec_id"), floats.alias("vector"), reason.alias("reason")
+        "id", "embedding", vec_id.alias("vec_id"), vector.alias("vector"), reason.alias("reason")
     )
 
 

@@ -26,8 +26,8 @@ def checked_vectors(records: DataFrame, dimensions: int = DIMENSIONS) -> tuple[D
 
 def load_valid_vectors(spark: SparkSession, data_dir: str, dimensions: int = DIMENSIONS) -> DataFrame:
     """Valid vectors of ``question_vectors``, written to the shared folder (they are reused)."""
-    valid, _ = checked_vectors(read_table(spark, data_dir, "question_vectors"), dimensions)
-    return materialize(valid, "valid_vectors")
+    tagged = tag_records(read_table(spark, data_dir, "question_vectors"), dimensions)
+    return materialize(valid_vectors(tagged), "valid_vectors")
 
 
 def scan_embeddings_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
