@@ -60,3 +60,43 @@ def test_restart_neither_loses_nor_repeats(spark, data_dir, duck):
     assert bag(got) == bag(duck.execute(films.DISTINCT_RATINGS_SQL).fetchall())
     counts = sratings.film_day_counts(spark, partials).collect()
     assert bag(counts) == bag(duck.execute(sratings.STREAM_FILM_RATING_COUNTS_SQL).fetchall())
+
+
+def test_genre_stream_restarts_without_double_counting(spark, data_dir, duck):
+    src, rows = _split_source(spark, data_dir, 3)
+    out, cp = run_dir(spark, "t-genre"), run_dir(spark, "t-cp")
+    f, l = films.read_table(spark, data_dir, "films"), films.read_table(spark, data_dir, "film_links")
+    for p in range(3):
+        rows.filter(F.col("_p") == p).drop("_p").coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(rows.drop("_p").schema).parquet(src)
+        sratings.start_genre_ratings(stream, f, l, out, cp).awaitTermination()
+    assert bag(spark.read.parquet(out).collect()) == bag(duck.execute(films.GENRE_RATINGS_SQL).fetchall())
+
+
+def test_question_stream_embeds_first_arrival_once(spark, data_dir):
+    import time
+
+    from tabvec.operators.models import HashingEmbedder
+    from tabvec.operators.questions import question_text
+
+    qs = films.read_table(spark, data_dir, "questions")
+    src, out, cp = run_dir(spark, "t-qsrc"), run_dir(spark, "t-qout"), run_dir(spark, "t-cp")
+    parts = [qs.filter(F.pmod(F.xxhash64("title", "View_Count"), F.lit(3)) == p) for p in range(3)]
+    first_text: dict = {}
+    for p, part in enumerate(parts):
+        for r in part.select("id", question_text().alias("text")).collect():
+            first_text.setdefault(r.id, r.text)
+    model = HashingEmbedder()
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(src)
+        time.sleep(1.1)  # distinct file times, so arrival order is the write order
+        stream = spark.readStream.schema(qs.schema).parquet(src)
+        squestions.start_embed_questions(stream, model, out, cp).awaitTermination()
+    got = spark.read.parquet(out).collect()
+    assert sorted(r.id for r in got) == sorted(first_text)
+    for r in got:
+        text = first_text[r.id]
+        if text is None:
+            assert r.embedding is None and not r.ok
+        else:
+            assert list(r.embedding) == list(model([text])[0])
