@@ -31,6 +31,7 @@ class AlwaysFails:
 
 
 def _pages(spark, n=12):
+    # made-up question rows for the test
     rows = [(0, i, 100 + i, f"title {i}", f"body {i}") for i in range(n)]
     return spark.createDataFrame(rows, "chunk_id bigint, pos bigint, id bigint, title string, body string")
 

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tabvec.functions.scalars import first_paren_year, lenient_int, recode_gender, trailing_year
 
 
-def lenient_reference(text):
+def lenient_by_rule(text):
     if text is None:
         return None
     t = text.strip(" ")
@@ -22,14 +22,14 @@ def lenient_reference(text):
     return value if -(2 ** 31) <= value < 2 ** 31 else None
 
 
-def first_paren_reference(title):
+def first_paren_by_rule(title):
     if title is None or "(" not in title:
         return None
     inside = re.split(r"[()]", title.split("(", 1)[1], maxsplit=1)[0]
-    return lenient_reference(inside)
+    return lenient_by_rule(inside)
 
 
-def trailing_reference(title):
+def trailing_by_rule(title):
     if title is None:
         return None
     m = re.search(r"\(([0-9]{4})\) *$", title)
@@ -42,15 +42,15 @@ texts = st.one_of(st.none(), st.lists(pieces, max_size=8).map("".join))
 
 @settings(max_examples=60, deadline=None)
 @given(st.lists(texts, min_size=1, max_size=40))
-def test_parsers_match_reference(spark, values):
+def test_parsers_match_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     rows = df.select(
         "s", lenient_int("s").alias("i"), first_paren_year("s").alias("y1"), trailing_year("s").alias("y2")
     ).collect()
     for r in rows:
-        assert r.i == lenient_reference(r.s), r.s
-        assert r.y1 == first_paren_reference(r.s), r.s
-        assert r.y2 == trailing_reference(r.s), r.s
+        assert r.i == lenient_by_rule(r.s), r.s
+        assert r.y1 == first_paren_by_rule(r.s), r.s
+        assert r.y2 == trailing_by_rule(r.s), r.s
 
 
 def test_worked_examples(spark):
