@@ -20,13 +20,13 @@ from tabvec.workspace import run_dir
 VALID_RATINGS = [x / 2 for x in range(1, 11)]  # half stars 0.5 .. 5.0
 
 # DuckDB spelling of the lenient integer rule on a text expression X (see functions.scalars).
-_LENIENT_INT_SQL = (
+LENIENT_INT_SQL = (
     "CASE WHEN regexp_full_match(trim(X), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') THEN "
     "TRY_CAST(regexp_extract(trim(X), '^([+-]?)', 1) || "
     "CASE WHEN regexp_extract(trim(X), '^[+-]?([0-9]*)', 1) = '' THEN '0' "
     "ELSE regexp_extract(trim(X), '^[+-]?([0-9]*)', 1) END AS INTEGER) END"
 )
-_FIRST_PAREN_SQL = _LENIENT_INT_SQL.replace(
+_FIRST_PAREN_SQL = LENIENT_INT_SQL.replace(
     "X", "string_split(string_split(title, '(')[2], ')')[1]"
 )
 _TRAILING_SQL = (

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvec.functions.scalars import join_with, lenient_int, recode_gender
-from tabvec.plans.films import _LENIENT_INT_SQL
+from tabvec.plans.films import LENIENT_INT_SQL
 from tabvec.sources.parquet import write_parquet
 from tabvec.sources.tables import read_table
 from tabvec.workspace import run_dir
 
-_AGE_SQL = _LENIENT_INT_SQL.replace("X", "age")
+_AGE_SQL = LENIENT_INT_SQL.replace("X", "age")
 _GENDER_SQL = "CASE WHEN gender = 'M' THEN 'Male' WHEN gender = 'F' THEN 'Female' ELSE 'Unknown' END"
 _FULL_NAME_SQL = "first_name || ' ' || last_name"
 

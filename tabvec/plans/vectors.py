@@ -127,7 +127,7 @@ _PAIR_SCORES_SQL = """
 """
 
 
-def _knn_sql(k: int, metric: str) -> str:
+def knn_sql(k: int, metric: str) -> str:
     if metric == "dot":
         term, score, order = "CAST(q.embedding[i] AS DOUBLE) * CAST(c.embedding[i] AS DOUBLE)", "s", "score DESC"
     else:
@@ -142,11 +142,11 @@ SELECT query_id, rank, id, score FROM r WHERE rank < {k}
 """
 
 
-KNN_EXACT_SQL = _knn_sql(20, "dot")
-KNN_EXACT_L2_SQL = _knn_sql(20, "l2")
+KNN_EXACT_SQL = knn_sql(20, "dot")
+KNN_EXACT_L2_SQL = knn_sql(20, "l2")
 NEIGHBOUR_LINKS_SQL = f"""
 SELECT query_id, rank, id, 'https://questions.example/questions/' || CAST(id AS VARCHAR) AS url
-FROM ({_knn_sql(10, "dot")}) k
+FROM ({knn_sql(10, "dot")}) k
 """
 NEIGHBOUR_TITLES_SQL = f"""
 WITH k AS ({KNN_EXACT_SQL}), t AS (SELECT id, min(title) AS title FROM questions GROUP BY id)
