@@ -4,6 +4,9 @@ Both readers parse multi-line quoted fields, keep blanks around values, and tell
 quoted field (``""``, an empty string) from an empty unquoted field (null): Spark's default
 null marker is the empty string, which would turn both into null, so the null marker is set
 to a control character that exported text does not contain.
+
+Quoted fields may hold line breaks, so a file is read whole by one task (a line-based split
+could cut a record); exports written as many part files are still read in parallel.
 """
 
 from __future__ import annotations
@@ -32,10 +35,13 @@ def read_csv_strings(spark: SparkSession, path: str) -> DataFrame:
     return _reader(spark).csv(path)
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
+def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Types inferred from the values; whole-number columns are widened to bigint so that a
-    file whose ids happen to fit in 32 bits reads with the same schema as one whose ids do not."""
-    df = _reader(spark).option("inferSchema", True).csv(path)
+    file whose ids happen to fit in 32 bits reads with the same schema as one whose ids do not.
+
+    Inference is an extra pass over the input; ``sampling_ratio`` < 1 infers from a sample,
+    which is faster on very large exports but may miss a rare value of another type."""
+    df = _reader(spark).option("inferSchema", True).option("samplingRatio", sampling_ratio).csv(path)
     return df.select(*[
         F.col(f.name).cast("bigint").alias(f.name) if isinstance(f.dataType, (T.IntegerType, T.ShortType, T.ByteType))
         else F.col(f.name)
