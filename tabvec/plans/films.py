@@ -327,9 +327,10 @@ def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     ``valid=false`` the quarantine with its reasons."""
     films, ratings, _ = _tables(spark, data_dir)
     out = run_dir(spark, "validate_ratings")
-    write_parquet(flag_ratings(ratings, films), out, partition_by=["valid"])
-    return spark.read.parquet(out).select(
-        "userId", "movieId", "rating", "timestamp", F.col("valid").cast("boolean").alias("valid"), "reason"
+    flagged = flag_ratings(ratings, films)
+    write_parquet(flagged, out, partition_by=["valid"])
+    return spark.read.schema(flagged.schema).parquet(out).select(
+        "userId", "movieId", "rating", "timestamp", "valid", "reason"
     )
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabvec.functions.scalars import first_paren_year
 from tabvec.operators.ratings import link_counts
 from tabvec.sources.tables import read_table
 from tabvec.streaming.sources import stream_table
-from tabvec.workspace import run_dir
+from tabvec.workspace import path_exists, run_dir
 
 
 # ------------------------------------------------------------------ genre means
@@ -80,9 +81,22 @@ def start_film_day_counts(ratings: DataFrame, partials_path: str, checkpoint: st
         .trigger(availableNow=True).start()
 
 
+PARTIALS_SCHEMA = T.StructType([
+    T.StructField("movieId", T.LongType()),
+    T.StructField("day", T.DateType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("n_ratings", T.LongType()),
+    T.StructField("rating_sum", T.DoubleType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
 def film_day_counts(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Current totals from the stored partials."""
-    partials = spark.read.parquet(partials_path)
+    """Current totals from the stored partials (none yet gives an empty result)."""
+    if path_exists(spark, partials_path):
+        partials = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path)
+    else:
+        partials = spark.createDataFrame([], PARTIALS_SCHEMA)
     return partials.groupBy("movieId", "day").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.try_divide(F.sum("rating_sum"), F.sum("n_ratings")).alias("avg_rating"),
