@@ -114,6 +114,12 @@ def block_of(key: str, blocks: int):
     return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
+def cogroup_partitions(spark, groups: int) -> int:
+    """One task per block pair, up to 16 per core of the cluster; beyond that a task handles
+    several block pairs one after another (memory still holds one pair at a time)."""
+    return max(1, min(groups, 16 * spark.sparkContext.defaultParallelism))
+
+
 def plan_blocks(n_q: int, n_c: int, block_rows: int, min_groups: int) -> tuple[int, int]:
     """(query blocks, corpus blocks): at most ``block_rows`` rows per block, and at least
     ``min_groups`` block pairs when the data allows it (blocks never drop below 256 rows)."""
@@ -167,8 +173,9 @@ def knn(
     )
     kernel = partial(_kernel, k=k, metric=metric)
     schema = result_schema(corpus.schema["id"].dataType)
-    q = q.repartition(groups, "qb", "cb")
-    c = c.repartition(groups, "qb", "cb")
+    parts = cogroup_partitions(corpus.sparkSession, groups)
+    q = q.repartition(parts, "qb", "cb")
+    c = c.repartition(parts, "qb", "cb")
     scored = q.groupBy("qb", "cb").cogroup(c.groupBy("qb", "cb")).applyInPandas(kernel, schema)
     if bc == 1:
         return scored
