@@ -67,8 +67,15 @@ def top_k_block(Q: np.ndarray, qids: np.ndarray, C: np.ndarray, cids: np.ndarray
     else:
         cost = (Q32 * Q32).sum(axis=1)[:, None] + (C32 * C32).sum(axis=1)[None, :] - 2.0 * prod
     cut = np.partition(cost, kk - 1, axis=1)[:, kk - 1]
-    scale = np.sqrt(np.maximum((Q32 * Q32).sum(axis=1), 1e-30))  # query norm bounds the error
-    tol = 1e-4 * (1.0 + np.abs(cut) + scale)
+    # Rounding bound of the float32 product (d terms, unit roundoff 2^-24, Cauchy-Schwarz),
+    # doubled because both a candidate's cost and the cut carry it.
+    q_norm = np.sqrt((Q * Q).sum(axis=1))
+    c_max = float(np.sqrt((C * C).sum(axis=1).max()))
+    rel = 4.0 * Q.shape[1] * 2.0 ** -24
+    if metric == "dot":
+        tol = rel * q_norm * c_max + 1e-12
+    else:
+        tol = rel * (q_norm + c_max) ** 2 + 1e-12
     qi, ci = np.nonzero(cost <= (cut + tol)[:, None])
     score = np.empty(len(qi), dtype=np.float64)
     for s in range(0, len(qi), _PAIR_CHUNK):

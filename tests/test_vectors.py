@@ -81,3 +81,17 @@ def test_sample_is_repeatable(spark, data_dir):
     a = questions.sample_queries(spark, data_dir).collect()
     b = questions.sample_queries(spark, data_dir).collect()
     assert a == b and len(a) == 1 and a[0].pos < 100
+
+
+def test_unnormalised_vectors_rank_exactly():
+    rng = np.random.default_rng(11)
+    Q = rng.normal(size=(40, 64)) * rng.uniform(0.01, 100, size=(40, 1))
+    C = rng.normal(size=(300, 64)) * rng.uniform(0.01, 1000, size=(300, 1))
+    C[7] = C[3]
+    for metric in ("dot", "l2"):
+        q, r, c, s = top_k_block(Q, np.arange(40), C, np.arange(300), 5, metric)
+        for qi in range(40):
+            exact = [float(np.cumsum(Q[qi] * C[j])[-1]) if metric == "dot"
+                     else float(np.sqrt(np.cumsum((Q[qi] - C[j]) ** 2)[-1])) for j in range(300)]
+            order = sorted(range(300), key=lambda j: ((-exact[j]) if metric == "dot" else exact[j], j))[:5]
+            assert list(c[q == qi]) == order
