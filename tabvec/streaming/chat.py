@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Callable, Iterator
 
@@ -37,7 +38,10 @@ ANSWER_SCHEMA = T.StructType([
     T.StructField("ok", T.BooleanType()),
     T.StructField("error", T.StringType()),
 ])
-_TURNS_STATE = T.StructType([T.StructField("turns", T.StringType())])
+_TURNS_STATE = T.StructType([
+    T.StructField("turns", T.StringType()),
+    T.StructField("answered", T.StringType()),
+])
 
 
 def _prompt(turns: list[tuple]) -> list[dict]:
@@ -50,17 +54,17 @@ def _prompt(turns: list[tuple]) -> list[dict]:
 
 def _answerer(model: Callable):
     def answer(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = {tuple(t) for t in json.loads(state.get[0])} if state.exists else set()
-        before = len(known)
+        stored, answered = state.get if state.exists else ("[]", None)
+        known = {tuple(t) for t in json.loads(stored)}
         for pdf in frames:
             for turn, role, content in zip(pdf["turn"], pdf["role"], pdf["content"]):
                 known.add((int(turn), role, None if content is None or content != content else content))
-        state.update((json.dumps(sorted(known, key=lambda t: (t[0], t[1], t[2] or ""))),))
-        if len(known) == before:
-            return
         messages = _prompt(list(known))
-        if not messages:
-            return
+        prompt_key = hashlib.sha256(json.dumps(messages).encode("utf-8")).hexdigest() if messages else None
+        turns = json.dumps(sorted(known, key=lambda t: (t[0], t[1], t[2] is not None, t[2] or "")))
+        state.update((turns, prompt_key or answered))
+        if prompt_key is None or prompt_key == answered:
+            return  # no user message yet, or the prompt is unchanged since the last answer
         try:
             reply, ok, error = first_choice_content(model(messages)), True, None
         except Exception as e:  # recorded, never retried; the stream goes on

@@ -100,3 +100,18 @@ def test_question_stream_embeds_first_arrival_once(spark, data_dir):
             assert r.embedding is None and not r.ok
         else:
             assert list(r.embedding) == list(model([text])[0])
+
+
+def test_chat_stream_answers_after_turns_arrive_in_parts(spark, data_dir):
+    from tabvec.operators.models import EchoChatModel
+
+    turns = films.read_table(spark, data_dir, "chat_turns")
+    src, out, cp = run_dir(spark, "t-turns"), run_dir(spark, "t-answers"), run_dir(spark, "t-cp")
+    for p in range(3):
+        turns.filter(F.pmod(F.xxhash64("conv_id", "turn", "content"), F.lit(3)) == p) \
+            .coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(turns.schema).parquet(src)
+        schat.start_answer_conversations(stream, EchoChatModel(), out, cp).awaitTermination()
+    got = {r.conv_id: (r.reply, r.ok) for r in schat.latest_answers(spark, out).collect()}
+    want = {r.conv_id: (r.reply, r.ok) for r in chat.answer_conversations(spark, data_dir).collect()}
+    assert got == want
