@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tabvec.functions.scalars import first_paren_year, trailing_year
 from tabvec.operators.materialize import materialize
@@ -322,14 +323,16 @@ def flag_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
 
 
 def validate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split ratings into a valid table and a quarantine table in one pass: the flagged rows are
-    written once, partitioned by ``valid``, so ``valid=true`` is the ratings table and
-    ``valid=false`` the quarantine with its reasons."""
+    """Split ratings into a ratings table and a quarantine table in one pass: the flagged rows
+    are written once, partitioned by destination, so ``table=ratings`` holds the valid rows and
+    ``table=quarantine`` the others with their reasons; each folder reads as a table of its own."""
     films, ratings, _ = _tables(spark, data_dir)
     out = run_dir(spark, "validate_ratings")
     flagged = flag_ratings(ratings, films)
-    write_parquet(flagged, out, partition_by=["valid"])
-    return spark.read.schema(flagged.schema).parquet(out).select(
+    dest = F.when(F.col("valid"), F.lit("ratings")).otherwise(F.lit("quarantine"))
+    write_parquet(flagged.withColumn("table", dest), out, partition_by=["table"])
+    schema = T.StructType(flagged.schema.fields + [T.StructField("table", T.StringType())])
+    return spark.read.schema(schema).parquet(out).select(
         "userId", "movieId", "rating", "timestamp", "valid", "reason"
     )
 
