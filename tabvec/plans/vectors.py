@@ -24,10 +24,12 @@ def checked_vectors(records: DataFrame, dimensions: int = DIMENSIONS) -> tuple[D
     return valid_vectors(tagged), quarantine(tagged)
 
 
-def load_valid_vectors(spark: SparkSession, data_dir: str, dimensions: int = DIMENSIONS) -> DataFrame:
-    """Valid vectors of ``question_vectors``, written to the shared folder (they are reused)."""
-    tagged = tag_records(read_table(spark, data_dir, "question_vectors"), dimensions)
-    return materialize(valid_vectors(tagged), "valid_vectors")
+def load_valid_vectors(spark: SparkSession, data_dir: str, dimensions: int = DIMENSIONS,
+                       reused: bool = True) -> DataFrame:
+    """Valid vectors of ``question_vectors``; written to the shared folder first when the
+    caller reads them more than once (``reused``), so they are validated once."""
+    valid = valid_vectors(tag_records(read_table(spark, data_dir, "question_vectors"), dimensions))
+    return materialize(valid, "valid_vectors") if reused else valid
 
 
 def scan_embeddings_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +55,7 @@ def vector_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_to_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    return to_export_json(load_valid_vectors(spark, data_dir))
+    return to_export_json(load_valid_vectors(spark, data_dir, reused=False))
 
 
 def exact_neighbours(vectors: DataFrame, k: int, metric: str) -> DataFrame:
