@@ -52,10 +52,12 @@ def array_mean(a: Column | str) -> Column:
     return F.when(_usable(a), total / F.size(a))
 
 
-def array_std_pop(a: Column | str) -> Column:
-    """Population standard deviation within the array, two-pass (mean, then squared deviations)."""
+def array_std_pop(a: Column | str, mean: Column | None = None) -> Column:
+    """Population standard deviation within the array, two-pass (mean, then squared deviations).
+    Pass ``mean`` when the row's mean is already a column, so it is not computed again."""
     a = _col(a)
-    mean = F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double")) / F.size(a)
+    if mean is None:
+        mean = F.aggregate(a, F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double")) / F.size(a)
     sq = F.aggregate(
         a, F.lit(0.0).cast("double"), lambda acc, x: acc + (x.cast("double") - mean) * (x.cast("double") - mean)
     )

@@ -36,10 +36,13 @@ def array_multiply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def array_mean_std(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _pairs(spark, data_dir).select(
+    means = _pairs(spark, data_dir).select(
+        "pair_id", "a", "b", array_mean("a").alias("a_mean"), array_mean("b").alias("b_mean")
+    )
+    return means.select(
         "pair_id",
-        array_mean("a").alias("a_mean"), array_std_pop("a").alias("a_std"),
-        array_mean("b").alias("b_mean"), array_std_pop("b").alias("b_std"),
+        "a_mean", array_std_pop("a", F.col("a_mean")).alias("a_std"),
+        "b_mean", array_std_pop("b", F.col("b_mean")).alias("b_std"),
     )
 
 
