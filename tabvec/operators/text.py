@@ -98,33 +98,40 @@ def _pieces(text: str, sep: str) -> list[str]:
     return parts[:1] + [sep + p for p in parts[1:]]
 
 
-def _split(text: str, separators: Sequence[str], size: int, out: list[str]) -> None:
+def _split(text: str, separators: Sequence[str], size: int, overlap: int, out: list[str]) -> None:
     for i, sep in enumerate(separators):
         if sep == "" or sep in text:
             break
     rest = separators[i + 1:]
-    buf = ""
+    buf: list[str] = []
+    total = 0
     for piece in _pieces(text, sep):
         if len(piece) > size:
-            out.append(buf)
-            buf = ""
-            _split(piece, rest, size, out)
-        elif len(buf) + len(piece) <= size:
-            buf += piece
-        else:
-            out.append(buf)
-            buf = piece
-    out.append(buf)
-
-
-def split_text(text: str | None, chunk_size: int = 500, separators: Sequence[str] = SEPARATORS) -> list[str]:
+            out.append("".join(buf))
+            buf, total = [], 0
+            _split(piece, rest, size, overlap, out)
+            continue
+        if total + len(piece) > size:
+            out.append("".join(buf))
+            # carry over whole trailing pieces worth at most ``overlap`` that leave room for this one
+            while buf and (total > overlap or total + len(piece) > size):
+                total -= len(buf.pop(0))
+        buf.append(piece)
+        total += len(piece)
+    out.append("".join(buf))
+
+
+def split_text(text: str | None, chunk_size: int = 500, overlap: int = 0,
+               separators: Sequence[str] = SEPARATORS) -> list[str]:
     """Chunks of at most ``chunk_size`` code points: cut on the first separator that occurs
     (each later piece starts with it), merge pieces greedily while they fit, and split an
-    oversized piece again with the later separators. Chunks are trimmed; empty ones dropped."""
+    oversized piece again with the later separators. When a chunk is emitted, its trailing
+    whole pieces totalling at most ``overlap`` start the next chunk. Chunks are trimmed; empty
+    ones dropped."""
     if text is None:
         return []
     out: list[str] = []
-    _split(text, tuple(separators), chunk_size, out)
+    _split(text, tuple(separators), chunk_size, overlap, out)
     return [c.strip() for c in out if c.strip()]
 
 
@@ -142,12 +149,12 @@ def page_text(html: Column | str) -> Column:
     return _page_text_udf(F.col(html) if isinstance(html, str) else html)
 
 
-def chunk_column(text: Column | str, chunk_size: int = 500) -> Column:
+def chunk_column(text: Column | str, chunk_size: int = 500, overlap: int = 0) -> Column:
     """Array of chunks of a text column (see :func:`split_text`)."""
 
     @pandas_udf(T.ArrayType(T.StringType()))
     def _chunks(texts: pd.Series) -> pd.Series:
-        return pd.Series([split_text(t, chunk_size) for t in texts])
+        return pd.Series([split_text(t, chunk_size, overlap) for t in texts])
 
     return _chunks(F.col(text) if isinstance(text, str) else text)
 
@@ -158,8 +165,9 @@ def pages_to_documents(pages: DataFrame, html_col: str = "html", keys: Sequence[
     return parsed.select(*keys, F.col("_doc.title").alias("title"), F.col("_doc.text").alias("text"))
 
 
-def chunk_documents(docs: DataFrame, text_col: str, keys: Sequence[str], chunk_size: int = 500) -> DataFrame:
+def chunk_documents(docs: DataFrame, text_col: str, keys: Sequence[str], chunk_size: int = 500,
+                    overlap: int = 0) -> DataFrame:
     """One row per chunk: (keys..., chunk_no int, text); rows without text give no chunks."""
-    chunked = spread(docs).select(*keys, chunk_column(text_col, chunk_size).alias("_chunks"))
+    chunked = spread(docs).select(*keys, chunk_column(text_col, chunk_size, overlap).alias("_chunks"))
     exploded = chunked.select(*keys, F.posexplode("_chunks").alias("chunk_no", "text"))
     return exploded.select(*keys, F.col("chunk_no").cast("int").alias("chunk_no"), "text")

@@ -28,6 +28,24 @@ def test_chunk_laws(text, size):
     assert "".join("".join(c.split()) for c in chunks) == "".join(text.split())
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.text(alphabet=st.sampled_from(list("ab \n")), max_size=300), st.integers(4, 40), st.integers(0, 12))
+def test_chunk_overlap_laws(text, size, overlap):
+    chunks = split_text(text, size, overlap)
+    assert all(0 < len(c) <= size for c in chunks)
+    assert all(c in text for c in chunks)
+    assert "".join(text.split()).startswith("".join(chunks[0].split())) if chunks else not text.split()
+    if overlap == 0:
+        assert "".join("".join(c.split()) for c in chunks) == "".join(text.split())
+
+
+def test_chunk_overlap_example():
+    # pieces keep their leading blank: "aa", " bb", " cc", " dd"
+    assert split_text("aa bb cc dd", 6, overlap=3) == ["aa bb", "bb cc", "cc dd"]
+    assert split_text("aa bb cc dd", 6, overlap=0) == ["aa bb", "cc dd"]
+    assert split_text("aa bb cc dd", 5, overlap=3) == ["aa bb", "cc", "dd"]
+
+
 def test_html_extraction():
     # made-up page for the test: script holding a closing paragraph tag, comments, entities
     html = (
