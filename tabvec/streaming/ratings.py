@@ -131,3 +131,70 @@ SELECT movieId, DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS INTEGER) AS
        avg(rating) AS avg_rating
 FROM film_ratings WHERE timestamp IS NOT NULL GROUP BY 1, 2
 """
+
+
+# ------------------------------------------------------------------ per-user activity
+
+USER_PARTIALS_SCHEMA = T.StructType([
+    T.StructField("userId", T.LongType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("n_ratings", T.LongType()),
+    T.StructField("rating_sum", T.DoubleType()),
+    T.StructField("first_ts", T.LongType()),
+    T.StructField("last_ts", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+USER_FILMS_SCHEMA = T.StructType([
+    T.StructField("userId", T.LongType()),
+    T.StructField("movieId", T.LongType()),
+    T.StructField("batch_id", T.LongType()),
+])
+
+
+def start_user_activity(ratings: DataFrame, path: str, checkpoint: str):
+    """Per micro-batch, append each user's partial counts, sums and time range to
+    ``path/partials`` and the batch's distinct (user, film) pairs to ``path/films``, each in its
+    own ``batch_id`` partition written in replace mode (a replayed batch overwrites itself).
+    Distinct films are counted when reading, over the union of the pairs."""
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        partials = batch.groupBy("userId").agg(
+            F.count(F.lit(1)).alias("n_rows"), F.count("rating").alias("n_ratings"),
+            F.sum("rating").alias("rating_sum"), F.min("timestamp").alias("first_ts"),
+            F.max("timestamp").alias("last_ts"),
+        )
+        pairs = batch.select("userId", "movieId").distinct()
+        for name, df in (("partials", partials), ("films", pairs)):
+            (
+                df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id").parquet(f"{path}/{name}")
+            )
+
+    return ratings.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint) \
+        .trigger(availableNow=True).start()
+
+
+def user_activity(spark: SparkSession, path: str) -> DataFrame:
+    """(userId, n_rows, n_films, avg_rating, first_ts, last_ts) from the stored partials."""
+    def read(name: str, schema: T.StructType) -> DataFrame:
+        where = f"{path}/{name}"
+        return spark.read.schema(schema).parquet(where) if path_exists(spark, where) \
+            else spark.createDataFrame([], schema)
+
+    totals = read("partials", USER_PARTIALS_SCHEMA).groupBy("userId").agg(
+        F.sum("n_rows").cast("bigint").alias("n_rows"),
+        F.try_divide(F.sum("rating_sum"), F.sum("n_ratings")).alias("avg_rating"),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
+    )
+    films = read("films", USER_FILMS_SCHEMA).select("userId", "movieId").distinct() \
+        .groupBy("userId").agg(F.count(F.lit(1)).alias("n_films"))
+    return totals.join(films, "userId").select("userId", "n_rows", "n_films", "avg_rating", "first_ts", "last_ts")
+
+
+def stream_user_rating_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user activity kept up to date over the rating stream; after the whole table it equals
+    the batch per-user summary."""
+    path, cp = run_dir(spark, "user_activity"), run_dir(spark, "checkpoint")
+    start_user_activity(stream_table(spark, data_dir, "film_ratings"), path, cp).awaitTermination()
+    return user_activity(spark, path)

@@ -18,6 +18,7 @@ CASES = {
     "stream_film_rating_counts": (sratings.stream_film_rating_counts, sratings.STREAM_FILM_RATING_COUNTS_SQL),
     "stream_distinct_ratings": (sratings.stream_distinct_ratings, films.DISTINCT_RATINGS_SQL),
     "stream_reply_content": (schat.stream_reply_content, chat.REPLY_CONTENT_SQL),
+    "stream_user_rating_stats": (sratings.stream_user_rating_stats, films.USER_RATING_STATS_SQL),
 }
 
 
@@ -51,13 +52,16 @@ def test_restart_neither_loses_nor_repeats(spark, data_dir, duck):
     src, rows = _split_source(spark, data_dir, 4)
     out, cp = run_dir(spark, "t-distinct"), run_dir(spark, "t-cp")
     partials, cp2 = run_dir(spark, "t-partials"), run_dir(spark, "t-cp")
+    users, cp3 = run_dir(spark, "t-users"), run_dir(spark, "t-cp")
     for p in range(4):
         rows.filter(F.col("_p") == p).drop("_p").coalesce(1).write.mode("append").parquet(src)
         stream = spark.readStream.schema(rows.drop("_p").schema).parquet(src)
         sratings.start_distinct_ratings(stream, out, cp).awaitTermination()
         sratings.start_film_day_counts(stream, partials, cp2).awaitTermination()
+        sratings.start_user_activity(stream, users, cp3).awaitTermination()
     got = spark.read.parquet(out).select("userId", "movieId", "rating", "timestamp").collect()
     assert bag(got) == bag(duck.execute(films.DISTINCT_RATINGS_SQL).fetchall())
+    assert bag(sratings.user_activity(spark, users).collect()) == bag(duck.execute(films.USER_RATING_STATS_SQL).fetchall())
     counts = sratings.film_day_counts(spark, partials).collect()
     assert bag(counts) == bag(duck.execute(sratings.STREAM_FILM_RATING_COUNTS_SQL).fetchall())
 
