@@ -97,3 +97,14 @@ def test_export_page_counts(spark, data_dir, duck):
     from tabvec.plans.questions import EXPORT_PAGE_COUNTS_SQL
     from tests.conftest import assert_same_bag
     assert_same_bag(embeddings.export_page_counts(spark, data_dir), duck, EXPORT_PAGE_COUNTS_SQL)
+
+
+def test_job_wide_rate_is_respected(spark):
+    import time
+
+    df = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "id bigint, text string")
+    start = time.monotonic()
+    out = embed_texts(df, "text", HashingEmbedder(8), batch_size=1, calls_per_second=20, parallelism=4).collect()
+    elapsed = time.monotonic() - start
+    assert len(out) == 40 and all(r.ok for r in out)
+    assert elapsed >= 40 / 20 * 0.9  # 4 tasks at 5 calls/s each, 10 calls per task
