@@ -33,7 +33,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
+BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
 @lru_cache(maxsize=4)
@@ -90,7 +90,7 @@ def range_hashes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.n
         part = data[start : ends[hi - 1]]
         powers, inverse = _powers(1 << max(20, len(part).bit_length()))
         sums = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[part] * powers[: len(part)], out=sums[1:])
+        np.cumsum(BYTE_VALUES[part] * powers[: len(part)], out=sums[1:])
         b = begins[lo:hi] - start
         hashes[lo:hi] = mix((sums[ends[lo:hi] - start] - sums[b]) * inverse[b])
         lo = hi
