@@ -150,12 +150,18 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         table = table.sort_by("chunk")
         counts = [np.frombuffer(x.as_py(), np.int32) for x in table["counts"]]
         every = np.concatenate(counts).astype(np.int64)
-        data = np.frombuffer(b"".join(table["texts"].to_pylist()), np.uint8)
-        ends = np.cumsum(every + length - 1)
-        text = np.insert(data.astype(np.uint16) + np.uint16(1), ends, 0)
-        begins = ends - (every + length - 1) + np.arange(len(every))
-        upto = np.cumsum(every)
-        flags = repeats(text, np.arange(upto[-1]) + np.repeat(begins - upto + every, every), length)
+        data = b"".join(table["texts"].to_pylist())
+        sizes = every + length - 1
+        ends = np.cumsum(sizes)
+        texts = [data[a:b] for a, b in zip(ends - sizes, ends, strict=True)]
+        copy = seen_before(np.array([hash_of(x) for x in texts], np.uint64))
+        new = np.flatnonzero(~copy)  # all strings of a stretch repeat where the whole stretch does
+        text = np.frombuffer(b"\n".join([*(texts[k] for k in new), b""]), np.uint8).astype(np.uint16) + np.uint16(1)
+        stops = np.cumsum(sizes[new] + 1)
+        text[stops - 1] = 0
+        begins = np.cumsum(every) - every
+        flags = np.repeat(copy, every)
+        flags[members(begins, every, new)] = repeats(text, members(stops - sizes[new] - 1, every[new], np.arange(len(new))), length)
         flags = np.split(flags, np.cumsum([x.sum() for x in counts])[:-1])
         return pa.table({
             "chunk": table["chunk"], "part": table["part"], "kind": pa.array(np.ones(len(flags), np.int32)),
