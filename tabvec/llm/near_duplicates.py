@@ -2,8 +2,10 @@
 
 Documents with equal shingle sets are joined first; only one of each set goes on. Bands of
 registers gather similar sets in buckets. In every bucket one member is compared with the
-others, so a bucket of n members costs n comparisons. Buckets whose members still lie in
-several components are compared again around other members until that finds no more links.
+others, so a bucket of n members costs n comparisons. In the first turn that is the smallest id,
+and every document meets only the smallest of those that its buckets propose, which joins most
+copies. Later turns compare members that still lie in several components around another member
+of each bucket, until that finds no more links.
 """
 
 from __future__ import annotations
@@ -139,11 +141,13 @@ def link_near_duplicates(
         centre = placed.groupBy("key").agg(F.min(order).alias("c"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
         pairs = placed.join(centre.select("key", F.col("c.id").alias("centre"), F.col("c.component").alias("other")), "key").where("component <> other")
         pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        if tried is not None:
+        if tried is None:
+            pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        else:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
         pairs = materialize(pairs, "pairs")
         found = materialize(confirmed(likely(pairs, sets, percent / 100 - SLACK), texts, percent, width), "found")
-        if found.isEmpty():
+        if turn and found.isEmpty():
             break
         tried = pairs if tried is None else tried.unionByName(pairs)
         links = found if links is None else links.unionByName(found)

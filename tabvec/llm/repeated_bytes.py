@@ -28,7 +28,7 @@ def anchor_places(data: np.ndarray, length: int) -> np.ndarray:
     """For each string of ``length`` bytes, the place in it whose next bytes have the smallest hash."""
     gram = min(GRAM, length)
     width, n = length - gram + 1, len(data) - length + 1
-    out = np.empty(max(0, n), np.int64)
+    out = np.empty(max(0, n), np.int32)
     for lo in range(0, n, BLOCK):
         part = data[lo : min(n, lo + BLOCK) + length - 1]
         bits = np.uint64(len(part).bit_length())
@@ -39,7 +39,7 @@ def anchor_places(data: np.ndarray, length: int) -> np.ndarray:
             reach *= 2
         if reach < width:
             low = np.minimum(low[: len(low) - (width - reach)], low[width - reach :])
-        out[lo : lo + len(low)] = (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64) + lo
+        out[lo : lo + len(low)] = (low & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int32) + np.int32(lo)
     return out
 
 
@@ -56,24 +56,26 @@ def hashes_at(data: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
 class Stretches:
     """The strings of a chunk of documents, gathered into stretches that share one anchor.
 
-    ``starts`` are the places of all strings that lie in one document, ``first`` numbers the
-    first string of each stretch, and ``anchors`` are the hashes at their anchors.
+    A stretch holds ``counts`` strings, the first of which starts at ``begins``; strings that
+    reach beyond their document are in none. ``anchors`` are the hashes at the anchors.
     """
 
     def __init__(self, texts: pa.ChunkedArray, length: int):
         self.length = length
         self.data, self.offsets = joined(texts)
-        self.starts = np.flatnonzero(whole_windows(self.offsets, length + 1, len(self.data)))
-        places = anchor_places(self.data, length)[self.starts]
-        new = np.ones(len(places), bool)
-        new[1:] = (places[1:] != places[:-1]) | (self.starts[1:] != self.starts[:-1] + 1)
-        self.first = np.flatnonzero(new)
-        self.counts = np.diff(np.append(self.first, len(places)))
-        self.anchors = hashes_at(self.data, places[self.first], min(GRAM, length))
+        inside = whole_windows(self.offsets, length + 1, len(self.data))  # the line feed behind a text is not part of it
+        places = anchor_places(self.data, length)[: len(inside)]
+        change = places[1:] != places[:-1]
+        new, last = inside.copy(), inside.copy()
+        new[1:] &= change | ~inside[:-1]
+        last[:-1] &= change | ~inside[1:]
+        self.begins = np.flatnonzero(new)
+        self.counts = np.flatnonzero(last) - self.begins + 1
+        self.anchors = hashes_at(self.data, places[self.begins].astype(np.int64), min(GRAM, length))
 
     def rows(self, number: np.ndarray) -> list[bytes]:
         """The text of some stretches."""
-        begins = self.starts[self.first[number]]
+        begins = self.begins[number]
         raw = self.data.tobytes()
         return [raw[a:b] for a, b in zip(begins, begins + self.counts[number] + self.length - 1, strict=True)]
 
@@ -172,16 +174,14 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         own = Stretches(table["text"], length)
         kinds = answers["kind"].to_numpy()
         sent, copies = own.shared(answers.filter(pa.array(kinds == 0)), bits)
-        again = np.zeros(len(own.starts), bool)
+        flagged = np.zeros(len(own.data), bool)
         order, cuts = by_leading_bits(own.anchors[sent], bits)
         sent = sent[order]
         found = answers.filter(pa.array(kinds == 1))
         for part, flags in zip(found["part"].to_pylist(), found["bits"].to_pylist(), strict=True):
-            at = members(own.first, own.counts, sent[cuts[part] : cuts[part + 1]])
-            again[at] = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(at)).view(bool)
-        again[members(own.first, own.counts, copies)] = True
-        flagged = np.zeros(len(own.data), bool)
-        flagged[own.starts[again]] = True
+            at = members(own.begins, own.counts, sent[cuts[part] : cuts[part + 1]])
+            flagged[at] = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(at)).view(bool)
+        flagged[members(own.begins, own.counts, copies)] = True
         gone = covered(flagged, length, len(own.data))
         keep = ~gone
         keep[own.offsets[1:] - 1] = False
