@@ -10,8 +10,12 @@ RESPONSE_SCHEMA = "choices array<struct<message:struct<content:string>>>"
 
 
 def parse_response(c: Column | str) -> Column:
-    """Parsed response struct; invalid JSON gives a struct whose fields are null."""
-    return F.from_json(F.col(c) if isinstance(c, str) else c, RESPONSE_SCHEMA)
+    """Parsed response struct; null unless the text is one valid JSON document and nothing else.
+
+    The text is read as the only element of an array, as the parser ignores what follows a document."""
+    alone = F.concat(F.lit("["), F.col(c) if isinstance(c, str) else c, F.lit("]"))
+    parsed = F.from_json(alone, f"array<struct<{RESPONSE_SCHEMA.replace(' ', ':', 1)}>>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(parsed) == 1, F.get(parsed, 0))
 
 
 def reply_text(parsed: Column) -> Column:

@@ -8,10 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, then digits with an optional '.' and fraction, or '.' and digits.
-LENIENT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+LENIENT_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Four ASCII digits in the last parentheses, followed only by blanks.
-TRAILING_YEAR = r"\(([0-9]{4})\) *$"
+TRAILING_YEAR = r"\(([0-9]{4})\) *\z"
 
 # Gender codes recoded by the people job; anything else becomes UNKNOWN_GENDER.
 GENDER_WORDS = {"M": "Male", "F": "Female"}

@@ -8,8 +8,8 @@ from ``mapInPandas``, a batch of rows at a time (Arrow transfer, no per-row seri
   ``response["choices"][0]["message"]["content"]`` is the reply (a dict or its JSON text).
 
 Failures never stop a job: a call that raises marks its rows ``ok = false`` with the error
-text and the job goes on, without retry. A request rate for the whole job is split evenly
-over the tasks (``calls_per_second / partitions``), since tasks share no state.
+text and the job goes on, without retry; so does a response that holds no usable vectors. A
+request rate for the whole job gives every task its own time slots (see :class:`Throttle`).
 
 Model calls may have side effects, so results should be written before they are reused
 (see :func:`tabvec.operators.materialize.materialize`); Spark re-runs a task after an
@@ -20,11 +20,13 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import time
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -113,20 +115,25 @@ def first_choice_content(response) -> str | None:
 
 
 class Throttle:
-    """Spaces calls at least ``1 / per_second`` seconds apart within one task."""
+    """Keeps a whole job to ``per_second`` calls.
 
-    def __init__(self, per_second: float | None):
-        self.interval = 1.0 / per_second if per_second else 0.0
-        self.next_at = 0.0
+    Time is cut into slots of ``1 / per_second`` seconds since the epoch, one call each; task
+    ``task`` of ``tasks`` owns every slot whose number leaves that remainder. So tasks need not
+    know each other, as long as their machines' clocks agree.
+    """
+
+    def __init__(self, per_second: float | None, task: int = 0, tasks: int = 1):
+        self.per_second, self.task, self.tasks = per_second, task, tasks
+        self.last = -1
 
     def wait(self) -> None:
-        if not self.interval:
+        if not self.per_second:
             return
-        now = time.monotonic()
-        if now < self.next_at:
-            time.sleep(self.next_at - now)
-            now = self.next_at
-        self.next_at = now + self.interval
+        slot = max(self.last + 1, math.ceil(time.time() * self.per_second))
+        slot += (self.task - slot) % self.tasks
+        self.last = slot
+        while (left := slot / self.per_second - time.time()) > 0:
+            time.sleep(left)
 
 
 def _error_text(e: BaseException) -> str:
@@ -134,30 +141,36 @@ def _error_text(e: BaseException) -> str:
 
 
 def spread(df: DataFrame, parallelism: int | None = None, key: str | None = None) -> DataFrame:
-    """Give a Python-heavy stage at least ``parallelism`` tasks (default: the cluster's).
+    """Deal rows to as many tasks as the session plans for a shuffle, at least the cluster's cores.
 
-    A large table already has many input splits and is left as it is; a small one (one file,
-    one row group) would otherwise run its model calls or parsing in a single task. With
-    ``key``, rows sharing a key stay in one task. An explicit partition count is not merged
-    away by adaptive execution."""
+    Otherwise a small table (one file, one row group) would run its model calls or parsing in a
+    single task. With ``key``, rows sharing a key stay in one task. The plan is never asked how
+    many partitions it has: under adaptive execution that would run it.
+    """
     if df.isStreaming:
         return df
-    p = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    if key is not None:
-        return df.repartition(max(p, df.rdd.getNumPartitions()), key)
-    if df.rdd.getNumPartitions() < p:
-        return df.repartition(p)
-    return df
+    p = parallelism or _tasks(df)
+    return df.repartition(p, key) if key is not None else df.repartition(p)
+
+
+def _tasks(df: DataFrame) -> int:
+    spark = df.sparkSession
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _throttle(per_second: float | None, tasks: int) -> Throttle:
+    context = TaskContext.get()
+    return Throttle(per_second, context.partitionId() if context else 0, tasks)
 
 
-def _rate_split(df: DataFrame, calls_per_second: float | None, parallelism: int | None,
-                key: str | None) -> tuple[DataFrame, float | None]:
-    """Fix the number of tasks when a job-wide rate is set, and return the per-task rate."""
-    if not calls_per_second:
-        return spread(df, parallelism, key), None
-    p = parallelism or df.sparkSession.sparkContext.defaultParallelism
-    df = df.repartition(p, key) if key else df.repartition(p)
-    return df, calls_per_second / p
+def _checked(vectors: Sequence, expected: int) -> list[np.ndarray | None]:
+    """The vectors of one response; None where it has none. Raises if they can't be vectors."""
+    if isinstance(vectors, (str, bytes)) or not hasattr(vectors, "__len__") or len(vectors) != expected:
+        raise ValueError(f"model returned no list of {expected} vectors")
+    found = [None if v is None else np.asarray(v, dtype=np.float32) for v in vectors]
+    if len({v.shape for v in found if v is not None}) > 1 or any(v.ndim != 1 for v in found if v is not None):
+        raise ValueError("model returned vectors of unequal lengths")
+    return found
 
 
 def _embed_frame(pdf: pd.DataFrame, text_col: str, model: Callable, batch_size: int,
@@ -180,16 +193,15 @@ def _embed_frame(pdf: pd.DataFrame, text_col: str, model: Callable, batch_size:
             idx = live[s:s + batch_size]
             throttle.wait()
             try:
-                vectors = model([texts[i] for i in idx])
-                if len(vectors) != len(idx):
-                    raise ValueError(f"model returned {len(vectors)} vectors for {len(idx)} texts")
+                vectors = _checked(model([texts[i] for i in idx]), len(idx))
             except Exception as e:  # a failed request nulls its whole batch; the job goes on
                 for i in idx:
                     err[i] = _error_text(e)
                 continue
             for i, v in zip(idx, vectors):
-                emb[i] = np.asarray(v, dtype=np.float32)
-                ok[i] = True
+                emb[i] = v
+                ok[i] = v is not None
+                err[i] = "model returned no vector" if v is None else None
     out = pdf.copy()
     out["embedding"] = emb
     out["ok"] = ok
@@ -218,12 +230,13 @@ def embed_texts(
     """
     model = model or HashingEmbedder()
     schema = T.StructType(df.schema.fields + EMBED_FIELDS)
-    df, per_task = _rate_split(df, calls_per_second, parallelism, batch_col)
+    tasks = parallelism or _tasks(df)
+    df = spread(df, tasks, batch_col)
     if batch_col is not None:
         df = df.sortWithinPartitions(batch_col, *order_cols)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        throttle = Throttle(per_task)
+        throttle = _throttle(calls_per_second, tasks)
         carry = None
         for pdf in frames:
             if batch_col is not None:
@@ -253,10 +266,11 @@ def complete_chats(
     raises gives reply null, ok false and the error text; the row is never dropped."""
     model = model or EchoChatModel()
     schema = T.StructType(df.schema.fields + CHAT_FIELDS)
-    df, per_task = _rate_split(df, calls_per_second, parallelism, None)
+    tasks = parallelism or _tasks(df)
+    df = spread(df, tasks)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        throttle = Throttle(per_task)
+        throttle = _throttle(calls_per_second, tasks)
         for pdf in frames:
             replies, oks, errs = [], [], []
             for msgs in pdf[messages_col]:

@@ -25,17 +25,18 @@ def chat_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_complete(spark: SparkSession, data_dir: str, model: Callable | None = None,
                   calls_per_second: float | None = None) -> DataFrame:
-    """Next assistant message per prompt conversation from a pluggable chat model."""
-    ready = chat_prompts(spark, data_dir)
-    done = complete_chats(ready, "messages", model or EchoChatModel(), calls_per_second)
-    return done.select("conv_id", "reply", "ok", "error")
+    """Next assistant message per prompt conversation from a pluggable chat model.
+
+    The answers are stored before they are returned, so using them twice calls the model once."""
+    return answer_conversations(spark, data_dir, model, calls_per_second)
 
 
 def answer_conversations(spark: SparkSession, data_dir: str, model: Callable | None = None,
                          calls_per_second: float | None = None) -> DataFrame:
     """The whole chat job: prompts to the model once each, replies stored as a table."""
     out = run_dir(spark, "answers")
-    write_parquet(chat_complete(spark, data_dir, model, calls_per_second), out)
+    done = complete_chats(chat_prompts(spark, data_dir), "messages", model or EchoChatModel(), calls_per_second)
+    write_parquet(done.select("conv_id", "reply", "ok", "error"), out)
     return spark.read.parquet(out)
 
 

@@ -146,10 +146,10 @@ def join_inner(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_multiway(spark: SparkSession, data_dir: str) -> DataFrame:
-    """films x ratings x links on movieId. The two small tables are joined first so the big
-    rating table takes part in a single join (one shuffle or one broadcast probe)."""
+    """films x ratings x links on movieId. The two small tables are joined and stored first, so the
+    big rating table takes part in a single join whose hot film adaptive execution can split."""
     films, ratings, links = _tables(spark, data_dir)
-    dims = films.join(links, "movieId")
+    dims = materialize(films.join(links, "movieId"), "linked_films")
     return dims.join(ratings, "movieId").select(
         "movieId", "title", "genres", "userId", "rating", "timestamp", "imdbId", "tmdbId"
     )
@@ -308,8 +308,9 @@ GLOBAL_STDDEV_SQL = "SELECT stddev_pop(rating) AS std_rating FROM film_ratings"
 
 def flag_ratings(ratings: DataFrame, films: DataFrame) -> DataFrame:
     """Every rating row with ``valid`` and ``reason`` ('rating', 'timestamp' or 'film', the first
-    failing check). The known-film lookup is a left join on distinct film ids."""
-    known = films.select("movieId").distinct().withColumn("_known", F.lit(True))
+    failing check). The known-film lookup is a left join on distinct film ids, stored first so that
+    adaptive execution can split a hot film."""
+    known = materialize(films.select("movieId").distinct(), "known_films").withColumn("_known", F.lit(True))
     joined = ratings.join(known, "movieId", "left")
     reason = (
         F.when(~F.coalesce(F.col("rating").isin(VALID_RATINGS), F.lit(False)), F.lit("rating"))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import time
+import uuid
+
+import pytest
 
 import numpy as np
 
@@ -80,17 +83,79 @@ def test_chat_reply_path():
     assert first_choice_content({"choices": [{"message": {"content": None}}]}) is None
 
 
-def test_export_pages_and_resume(spark):
-    pages = _pages(spark, 12).selectExpr("CAST(pos DIV 5 AS BIGINT) AS chunk_id", "pos", "id", "title", "body")
-    full = run_dir(spark, "t-export-full")
+class Recorder:
+    """Writes a file per call, named by the time, and fails on texts that hold ``bad``."""
+
+    def __init__(self, folder, bad="-"):
+        self.folder, self.bad = str(folder), bad
+
+    def __call__(self, texts):
+        with open(f"{self.folder}/{time.time():.6f}-{uuid.uuid4().hex}", "w") as f:
+            f.write("\n".join(texts))
+        if any(self.bad in t for t in texts):
+            raise RuntimeError("made to fail")
+        return HashingEmbedder(8)(texts)
+
+
+def test_export_stopped_in_the_middle_resumes_behind_finished_pages(spark, tmp_path, monkeypatch):
+    pages = _pages(spark, 30).selectExpr("CAST(pos DIV 5 AS BIGINT) AS chunk_id", "pos", "id", "title", "body")
+    full, part = run_dir(spark, "t-export-full"), run_dir(spark, "t-export-part")
     embeddings.export_embeddings(pages, full, HashingEmbedder(8), rows_per_chunk=5).collect()
-    part = run_dir(spark, "t-export-part")
-    embeddings.export_embeddings(pages.filter("chunk_id <= 0"), part, HashingEmbedder(8), rows_per_chunk=5).collect()
-    embeddings.export_embeddings(pages, part, FailsOn("x"), start_chunk=1, rows_per_chunk=5).collect()
-    embeddings.export_embeddings(pages, part, HashingEmbedder(8), start_chunk=1, rows_per_chunk=5).collect()
-    a = sorted(map(tuple, read_pages(spark, full).collect()))
-    b = sorted(map(tuple, read_pages(spark, part).collect()))
-    assert a == b and len(a) == 12
+    write, groups = embeddings.write_pages, []
+
+    def stop_at_third(records, path):
+        groups.append(path)
+        if len(groups) == 3:
+            raise KeyboardInterrupt
+        write(records, path)
+
+    monkeypatch.setattr(embeddings, "write_pages", stop_at_third)
+    with pytest.raises(KeyboardInterrupt):
+        embeddings.export_embeddings(pages, part, HashingEmbedder(8), rows_per_chunk=5, pages_per_write=2)
+    monkeypatch.undo()
+    assert {r.chunk_id for r in read_pages(spark, part).collect()} == {0, 1, 2, 3}
+    embeddings.export_embeddings(pages, part, Recorder(tmp_path), start_chunk=4, rows_per_chunk=5).collect()
+    assert sum(len(p.read_text().split("title ")) - 1 for p in tmp_path.iterdir()) == 10
+    assert sorted(map(tuple, read_pages(spark, full).collect())) == sorted(map(tuple, read_pages(spark, part).collect()))
+
+
+def test_rerun_page_without_rows_replaces_its_file(spark, tmp_path):
+    pages = _pages(spark, 10).selectExpr("CAST(pos DIV 5 AS BIGINT) AS chunk_id", "pos", "id", "title", "body")
+    path = run_dir(spark, "t-export")
+    embeddings.export_embeddings(pages, path, HashingEmbedder(8), rows_per_chunk=5)
+    embeddings.export_embeddings(pages, path, Recorder(tmp_path, "title"), start_chunk=1, rows_per_chunk=5)
+    assert {r.chunk_id for r in read_pages(spark, path).collect()} == {0}
+
+
+def test_rate_holds_in_every_window_with_many_tasks(spark, tmp_path):
+    df = spark.createDataFrame([(i, f"text {i}") for i in range(24)], "id bigint, text string")
+    embed_texts(df, "text", Recorder(tmp_path), batch_size=1, calls_per_second=8, parallelism=12).collect()
+    times = sorted(float(p.name.split("-")[0]) for p in tmp_path.iterdir())
+    assert len(times) == 24
+    assert all(b - a > 0.9 for a, b in zip(times, times[8:]))
+
+
+def test_upstream_runs_once_and_only_in_the_action(spark, tmp_path):
+    def count(frames):
+        for f in frames:
+            for i in f["id"]:
+                (tmp_path / f"{i}-{uuid.uuid4().hex}").touch()
+            yield f.assign(text="t")
+
+    rows = spark.range(50).repartition(3, "id").mapInPandas(count, "id long, text string").repartition(4, "id")
+    embedded = embed_texts(rows, "text", HashingEmbedder(4))
+    assert not list(tmp_path.iterdir())
+    embedded.write.format("noop").mode("overwrite").save()
+    assert len(list(tmp_path.iterdir())) == 50
+
+
+@pytest.mark.parametrize("answer", [None, "text", [None], [[1.0], None], [[1.0], [1.0, 2.0]], [[1.0], "x"]])
+def test_malformed_responses_do_not_stop_the_job(spark, answer):
+    df = spark.createDataFrame([(1, "a"), (2, "b")], "id long, text string").coalesce(1)
+    rows = embed_texts(df, "text", lambda texts: answer, parallelism=1).orderBy("id").collect()
+    good = [1] if answer == [[1.0], None] else []
+    assert sum(r.ok for r in rows) == len(good)
+    assert all(r.ok or (r.embedding is None and r.error) for r in rows)
 
 
 def test_export_page_counts(spark, data_dir, duck):
