@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window as W
 
 LEAF = 64
+SHARE = 16
 
 
 @dataclass
@@ -36,24 +37,42 @@ class Node:
 def build(points: np.ndarray, rows: np.ndarray | None = None, centre: int | None = None) -> Node:
     """Cover the rows by balls of half the radius, and these again, down to LEAF rows.
 
-    Centres are rows of the data, and no two on one level lie within that level's radius.
+    Centres are rows of the data, and no two on one level lie within that level's radius. A node
+    stays whole where half the radius gathers fewer than SHARE rows per ball: such balls would
+    cost more to compare than their rows.
     """
     rows = np.arange(len(points)) if rows is None else rows
     centre = rows[0] if centre is None else centre
     away = np.linalg.norm(points[rows] - points[centre], axis=1)
     node = Node(points[centre], float(away.max()), rows)
     if len(rows) > LEAF and node.radius > 0:
-        left, distance, middle = rows, away, centre
+        left, distance, middle, balls = rows, away, centre, []
         while len(left):
+            if len(balls) * SHARE >= len(rows):
+                return node
             near = distance <= node.radius / 2
-            node.children.append(build(points, left[near], middle))
+            balls.append((left[near], middle))
             left = left[~near]
             if len(left):
                 middle = left[0]
                 distance = np.linalg.norm(points[left] - points[middle], axis=1)
+        node.children = [build(points, *ball) for ball in balls]
     return node
 
 
+def best_of(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` best columns of each row, in any order; of equal scores those with smaller ids."""
+    if scores.shape[1] > k:
+        order = np.argsort(ids)
+        scores, ids = scores[:, order], ids[order]
+        least = np.partition(scores, -k, axis=1)[:, -k, None]
+        above, equal = scores > least, scores == least
+        room = k - above.sum(axis=1, keepdims=True)
+        at = np.flatnonzero(above | (equal & (np.cumsum(equal, axis=1) <= room))).reshape(-1, k) % scores.shape[1]
+        return np.take_along_axis(scores, at, 1), ids[at]
+    return scores, np.broadcast_to(ids, scores.shape)
+
+
 def highest(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Scores and ids of the ``k`` best rows per query, ties to smaller ids; -inf where there are none."""
     scores = np.full((len(queries), k), -np.inf)
@@ -82,8 +101,9 @@ def highest(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
         else:
             new = queries[q.rows] @ points[p.rows].T
             new[query_ids[q.rows][:, None] == ids[p.rows][None, :]] = -np.inf
+            new, own = best_of(new, ids[p.rows], k)
             new = np.concatenate([scores[q.rows], new], axis=1)
-            own = np.concatenate([found[q.rows], np.broadcast_to(ids[p.rows], (len(q.rows), len(p.rows)))], axis=1)
+            own = np.concatenate([found[q.rows], own], axis=1)
             order = np.lexsort((own, -new), axis=1)[:, :k]
             scores[q.rows], found[q.rows] = np.take_along_axis(new, order, 1), np.take_along_axis(own, order, 1)
     return scores, found
