@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvec.llm.hashing import slices
+from tabvec.operators.materialize import materialize
 
 #: Cyrillic and Greek letters and the Latin letters that they look like.
 LOOKALIKES = dict(zip("авекмнорстухіјѕԁցһӏԛԝαβγεικνορτυχω", "abekmhopctyxijsdghlqwabyeiknoptuxw", strict=True))
@@ -87,6 +88,12 @@ class Matcher:
         return float(1 / (1 + np.exp(-(self.lexicon.slope * self.density(text) + self.lexicon.shift))))
 
 
+def draw(rows: DataFrame, id_col: str, size: int) -> DataFrame:
+    """About ``size`` rows, chosen by a hash of their ids."""
+    n = max(1, rows.count())
+    return rows.where(F.pmod(F.xxhash64(id_col, F.lit(5)), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, size / n)) + 1))
+
+
 def learn(labelled: DataFrame, text_col: str, label_col: str, id_col: str, rows: int = 20_000, common: float = 0.02, sure: float = 2.2) -> Lexicon:
     """Learn terms and weights from about ``rows`` labelled texts, drawn by a hash of their ids.
 
@@ -95,8 +102,6 @@ def learn(labelled: DataFrame, text_col: str, label_col: str, id_col: str, rows:
     errors. Equal texts count once. Without texts of both labels the lexicon is empty.
     """
     labelled = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("label")).where("text is not null and label is not null")
-    n = max(1, labelled.count())
-    drawn = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, rows / n)) + 1)
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,7 +111,7 @@ def learn(labelled: DataFrame, text_col: str, label_col: str, id_col: str, rows:
                     "word": pa.array([w for x in own for w in x], pa.string()),
                     "label": pa.array(np.repeat(part["label"].to_numpy(), [len(x) for x in own]), pa.int32())})
 
-    sample = labelled.where(drawn)
+    sample = materialize(draw(labelled, "id", rows), "labelled-sample")
     single = sample.groupBy(F.xxhash64("text").alias("h"), "label").agg(F.min("id").alias("id")).select("id")
     single = sample.join(single, "id", "left_semi")
     totals = {r.label: r.n for r in single.groupBy("label").agg(F.count("*").alias("n")).collect()}
@@ -164,12 +169,13 @@ def with_toxicity(docs: DataFrame, lexicon: Lexicon, text_col: str = "text") ->
     return _each(docs, lexicon, text_col, "toxicity", "score")
 
 
-def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.7, rows: int = 20_000) -> DataFrame:
     """Toxicity of every document, learned without the labels of the held-out third."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = spark.read.parquet(f"{data_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out)
-    # the labels of a bounded sample of documents are enough to learn from
-    lexicon = learn(docs.join(labels, "doc_id"), "text", "toxic", "doc_id")
+    # drawn before the join, about ``rows`` labels are few enough to broadcast, and no text is shuffled
+    known = materialize(docs.join(F.broadcast(draw(labels, "doc_id", rows)), "doc_id"), "labelled-documents")
+    lexicon = learn(known, "text", "toxic", "doc_id", 2 * rows)
     return with_toxicity(docs, lexicon).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= threshold).cast("int").alias("predicted"))
