@@ -1,11 +1,11 @@
 """Near-duplicate documents: SetSketch bands find candidates, whole shingle sets confirm them.
 
 Documents with equal shingle sets are joined first; only one of each set goes on. Bands of
-registers gather similar sets in buckets. In every bucket one member is compared with the
-others, so a bucket of n members costs n comparisons. In the first turn that is the smallest id,
-and every document meets only the smallest of those that its buckets propose, which joins most
-copies. Later turns compare members that still lie in several components around another member
-of each bucket, until that finds no more links.
+registers gather similar sets in buckets. A bucket of n members costs about n comparisons a turn.
+In the first turn every document meets the smallest of the ids that lead its buckets, which joins
+most copies. Later turns sort each bucket that still holds several components by further
+registers, so that the most similar sets stand together, and compare neighbours of different
+components. Each turn sorts by other registers first, until one finds no more links.
 """
 
 from __future__ import annotations
@@ -14,15 +14,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabvec.llm.components import components
 from tabvec.llm.hashing import Words, mix, rolling, slices
-from tabvec.llm.set_sketch import REGISTERS, band_keys, likely_similarity, registers
+from tabvec.llm.set_sketch import REGISTERS, ROWS_PER_BAND, band_keys, likely_similarity, registers
 from tabvec.operators.materialize import materialize
 
 SLACK = 0.18  # over four standard errors of a similarity estimated from 128 registers
+REACH = 3  # neighbours that a set meets in each sorted bucket
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -59,18 +60,21 @@ def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
 
 
 def bands(sets: DataFrame) -> DataFrame:
-    """``key, id``: one row per band of each sketch."""
+    """``key, id, near``: one row per band of each sketch; ``near`` holds the registers of the next band."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                keys = band_keys(unpack(batch["registers"]))
+                sketches = unpack(batch["registers"])
+                keys = band_keys(sketches)
+                near = np.roll(sketches.view(np.int64), -1, axis=1)  # a band is 64 bits wide
                 yield pa.record_batch({
                     "key": pa.array(keys.ravel().view(np.int64)),
                     "id": batch["id"].take(pa.array(np.repeat(np.arange(batch.num_rows), keys.shape[1]))),
+                    "near": pa.array(near.ravel()),
                 })
 
-    return sets.select("id", "registers").mapInArrow(run, f"key long, id {sets.schema['id'].dataType.simpleString()}")
+    return sets.select("id", "registers").mapInArrow(run, f"key long, id {sets.schema['id'].dataType.simpleString()}, near long")
 
 
 def unpack(column: pa.Array) -> np.ndarray:
@@ -113,6 +117,43 @@ def confirmed(pairs: DataFrame, texts: DataFrame, percent: int, width: int) -> D
     return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(run, f"a {kind}, b {kind}")
 
 
+def leading_pairs(members: DataFrame) -> DataFrame:
+    """Each document with the smallest of the ids that lead its buckets."""
+    lead = members.groupBy("key").agg(F.min("id").alias("a"))
+    return members.join(lead, "key").where("a <> id").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
+
+
+def neighbours(placed: DataFrame, turn: int) -> DataFrame:
+    """Pairs of different components that stand together when buckets are sorted by ``near``.
+
+    ``turn`` chooses the register that counts most; rows that differ in it are not compared, which
+    also splits large buckets.
+    """
+    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+    shift = 16 * (turn % ROWS_PER_BAND)
+    near = F.shiftleft("near", shift).bitwiseOR(F.shiftrightunsigned("near", 64 - shift)) if shift else F.col("near")
+    rows = placed.join(mixed, "key").select("key", F.shiftright(near, 48).alias("first"), near.alias("near"), "id", "component")
+    rows = rows.repartition("key", "first")
+    order = Window.partitionBy("key", "first").orderBy("near", F.xxhash64("id", F.lit(turn)))
+    before = [F.lag(F.struct("id", "component"), k).over(order) for k in range(1, REACH + 1)]
+    pairs = rows.select("id", "component", F.array(*before).alias("before"))
+    pairs = pairs.select("id", "component", F.explode("before").alias("other")).where("component <> other.component")
+    return pairs.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
+
+
+def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after further links between their members; nodes without a group are their own."""
+    for end in "ab":
+        own = groups.select(F.col("node").alias(end), F.col("component").alias(f"_{end}"))
+        links = links.join(own, end, "left").withColumn(f"_{end}", F.coalesce(f"_{end}", end))
+    links = materialize(links, "group-links")
+    larger = components(links.select(F.col("_a").alias("a"), F.col("_b").alias("b")))
+    larger = materialize(larger, "larger-groups")
+    nodes = groups.unionByName(larger.select("node", F.col("node").alias("component"))).distinct()
+    to = larger.select(F.col("node").alias("component"), F.col("component").alias("to"))
+    return nodes.join(to, "component", "left").select("node", F.coalesce("to", "component").alias("component")).distinct()
+
+
 def link_near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75, width: int = 5,
 ) -> DataFrame:
@@ -132,26 +173,18 @@ def link_near_duplicates(
     full = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = materialize(members.join(full, "key"), "buckets")
     texts = materialize(docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]), "candidates")
-    groups = members.select(F.col("id").alias("node")).distinct().withColumn("component", F.col("node"))
-    links = tried = None
+    pairs = tried = materialize(leading_pairs(members), "pairs")
+    found = materialize(confirmed(likely(pairs, sets, percent / 100 - SLACK), texts, percent, width), "found")
+    groups = materialize(components(found), "groups")
     turn = 0
     while True:
-        placed = members.join(groups, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-        order = F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.lit(0), "id", "component")
-        centre = placed.groupBy("key").agg(F.min(order).alias("c"), F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-        pairs = placed.join(centre.select("key", F.col("c.id").alias("centre"), F.col("c.component").alias("other")), "key").where("component <> other")
-        pairs = pairs.select(F.least("id", "centre").alias("a"), F.greatest("id", "centre").alias("b")).distinct()
-        if tried is None:
-            pairs = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
-        else:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = materialize(pairs, "pairs")
+        placed = members.join(groups, F.col("id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "id"))
+        pairs = materialize(neighbours(placed, turn).join(tried, ["a", "b"], "left_anti"), "pairs")
         found = materialize(confirmed(likely(pairs, sets, percent / 100 - SLACK), texts, percent, width), "found")
-        if turn and found.isEmpty():
+        if found.isEmpty():
             break
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = materialize(components(links), "groups")
+        tried = tried.unionByName(pairs)
+        groups = materialize(merged(groups, found), "groups")
         turn += 1
     names = sets.select("digest", F.col("id").alias("first")).join(groups, F.col("first") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
