@@ -173,8 +173,26 @@ def _checked(vectors: Sequence, expected: int) -> list[np.ndarray | None]:
     return found
 
 
+def _vector_of(value, dimensions: int) -> np.ndarray | None:
+    """``value`` as a vector of ``dimensions`` finite numbers, or None."""
+    try:
+        vector = np.asarray(value, dtype=np.float32)
+    except (TypeError, ValueError, OverflowError):
+        return None
+    return vector if vector.shape == (dimensions,) and np.isfinite(vector).all() else None
+
+
+def _response(vectors: Sequence, expected: int, dimensions: int | None) -> list[np.ndarray | None]:
+    """The usable vectors of a response; with ``dimensions`` an unusable entry fails alone."""
+    if dimensions is None:
+        return _checked(vectors, expected)
+    if isinstance(vectors, (str, bytes, dict)) or not hasattr(vectors, "__len__") or len(vectors) != expected:
+        raise ValueError(f"model returned no list of {expected} vectors")
+    return [_vector_of(v, dimensions) for v in vectors]
+
+
 def _embed_frame(pdf: pd.DataFrame, text_col: str, model: Callable, batch_size: int,
-                 batch_col: str | None, throttle: Throttle) -> pd.DataFrame:
+                 batch_col: str | None, throttle: Throttle, dimensions: int | None = None) -> pd.DataFrame:
     texts = pdf[text_col].tolist()
     n = len(texts)
     emb: list = [None] * n
@@ -193,7 +211,7 @@ def _embed_frame(pdf: pd.DataFrame, text_col: str, model: Callable, batch_size:
             idx = live[s:s + batch_size]
             throttle.wait()
             try:
-                vectors = _checked(model([texts[i] for i in idx]), len(idx))
+                vectors = _response(model([texts[i] for i in idx]), len(idx), dimensions)
             except Exception as e:  # a failed request nulls its whole batch; the job goes on
                 for i in idx:
                     err[i] = _error_text(e)
@@ -201,7 +219,7 @@ def _embed_frame(pdf: pd.DataFrame, text_col: str, model: Callable, batch_size:
             for i, v in zip(idx, vectors):
                 emb[i] = v
                 ok[i] = v is not None
-                err[i] = "model returned no vector" if v is None else None
+                err[i] = "model returned no usable vector" if v is None else None
     out = pdf.copy()
     out["embedding"] = emb
     out["ok"] = ok
@@ -218,6 +236,7 @@ def embed_texts(
     batch_col: str | None = None,
     order_cols: Sequence[str] = (),
     parallelism: int | None = None,
+    dimensions: int | None = None,
 ) -> DataFrame:
     """Add ``embedding array<float>, ok, error`` to every row; no row is ever dropped.
 
@@ -226,7 +245,8 @@ def embed_texts(
     rows a null vector, ``ok = false`` and the error text. With ``batch_col`` the batches are
     fixed by that column (rows sharing a value are kept in one task, ordered by
     ``order_cols``), so results do not depend on partitioning; otherwise batches are cut in
-    arrival order within each task.
+    arrival order within each task. With ``dimensions``, an entry that is no vector of so many
+    finite numbers fails its own row only.
     """
     model = model or HashingEmbedder()
     schema = T.StructType(df.schema.fields + EMBED_FIELDS)
@@ -248,9 +268,9 @@ def embed_texts(
                     carry = pdf[tail].reset_index(drop=True)
                     pdf = pdf[~tail].reset_index(drop=True)
             if len(pdf):
-                yield _embed_frame(pdf, text_col, model, batch_size, batch_col, throttle)
+                yield _embed_frame(pdf, text_col, model, batch_size, batch_col, throttle, dimensions)
         if carry is not None and len(carry):
-            yield _embed_frame(carry, text_col, model, batch_size, batch_col, throttle)
+            yield _embed_frame(carry, text_col, model, batch_size, batch_col, throttle, dimensions)
 
     return df.mapInPandas(run, schema)
 

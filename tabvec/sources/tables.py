@@ -68,6 +68,10 @@ SCHEMAS: dict[str, T.StructType] = {
         T.StructField("a", T.ArrayType(T.LongType())),
         T.StructField("b", T.ArrayType(T.DoubleType())),
     ]),
+    "search_queries": T.StructType([
+        T.StructField("query_id", T.LongType()),
+        T.StructField("text", T.StringType()),
+    ]),
 }
 
 

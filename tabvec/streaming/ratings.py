@@ -9,35 +9,45 @@ from pyspark.sql import types as T
 from tabvec.functions.scalars import first_paren_year
 from tabvec.operators.ratings import link_counts
 from tabvec.sources.tables import read_table
+from tabvec.streaming.parts import add_part, read_parts
 from tabvec.streaming.sources import stream_table
-from tabvec.workspace import path_exists, run_dir
+from tabvec.workspace import run_dir
 
 
 # ------------------------------------------------------------------ genre means
 
+FILM_SUMS_SCHEMA = T.StructType([
+    T.StructField("movieId", T.LongType()),
+    T.StructField("rating_sum", T.DoubleType()),
+    T.StructField("n_ratings", T.LongType()),
+])
+
+
+def add_film_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("movieId").agg(F.sum("rating_sum").alias("rating_sum"), F.sum("n_ratings").alias("n_ratings"))
+
+
 def start_genre_ratings(ratings: DataFrame, films: DataFrame, links: DataFrame, result_path: str,
                         checkpoint: str, available_now: bool = True):
     """Keep ``result_path`` equal to the genre means over all ratings seen so far.
 
-    The rating stream is joined with the static film rows (year > 2000) carrying their link
-    counts, so each rating counts once per joined (film row, link row) pair, as in the batch
-    job. The running sums per genres string live in the state store (few keys); each
-    micro-batch rewrites the small result table from the complete aggregate."""
+    Each micro-batch is reduced to one row per film, stored beside the result as
+    ``<result_path>_films``. The sums of all batches are then joined with the film rows (year >
+    2000) and their link counts, so no join ever meets the many ratings of a popular film."""
     dims = (
         films.select("movieId", "genres", first_paren_year("title").alias("year"))
         .filter(F.col("year") > 2000).join(link_counts(links), "movieId")
     )
-    joined = ratings.join(dims, "movieId")
-    sums = joined.groupBy("genres").agg(
-        F.sum(F.col("rating") * F.col("n_links")).alias("rating_sum"),
-        F.sum(F.when(F.col("rating").isNotNull(), F.col("n_links")).otherwise(0)).alias("n_ratings"),
-    )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select("genres", F.try_divide("rating_sum", "n_ratings").alias("avg_rating")) \
-            .write.mode("overwrite").parquet(result_path)
-
-    writer = sums.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
+        sums = batch.groupBy("movieId").agg(F.sum("rating").alias("rating_sum"), F.count("rating").alias("n_ratings"))
+        add_part(sums, f"{result_path}_films", batch_id, add_film_sums)
+        films_so_far = add_film_sums(read_parts(batch.sparkSession, f"{result_path}_films", FILM_SUMS_SCHEMA))
+        films_so_far.join(dims, "movieId").groupBy("genres").agg(
+            F.try_divide(F.sum(F.col("rating_sum") * F.col("n_links")), F.sum(F.col("n_ratings") * F.col("n_links"))).alias("avg_rating")
+        ).write.mode("overwrite").parquet(result_path)
+
+    writer = ratings.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -67,37 +77,31 @@ def start_film_day_counts(ratings: DataFrame, partials_path: str, checkpoint: st
 
     No state store is needed: counts and sums are decomposable, so every batch aggregates only
     its own rows (late rows land in their own day, however late) and the totals are the sums of
-    the partials. Each batch writes its own ``batch_id=<n>`` partition in replace mode, so a
-    batch replayed after a failure overwrites, never duplicates, its output."""
+    the partials. A batch replayed after a failure replaces its own part."""
 
     def append_partials(batch: DataFrame, batch_id: int) -> None:
-        (
-            daily_partials(batch).withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(partials_path)
-        )
+        add_part(daily_partials(batch), partials_path, batch_id, add_days)
 
     return ratings.writeStream.foreachBatch(append_partials).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
 
 
+def add_days(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("movieId", "day").agg(*(F.sum(c).alias(c) for c in ("n_rows", "n_ratings", "rating_sum")))
+
+
 PARTIALS_SCHEMA = T.StructType([
     T.StructField("movieId", T.LongType()),
     T.StructField("day", T.DateType()),
     T.StructField("n_rows", T.LongType()),
     T.StructField("n_ratings", T.LongType()),
     T.StructField("rating_sum", T.DoubleType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
 def film_day_counts(spark: SparkSession, partials_path: str) -> DataFrame:
     """Current totals from the stored partials (none yet gives an empty result)."""
-    if path_exists(spark, partials_path):
-        partials = spark.read.schema(PARTIALS_SCHEMA).parquet(partials_path)
-    else:
-        partials = spark.createDataFrame([], PARTIALS_SCHEMA)
-    return partials.groupBy("movieId", "day").agg(
+    return read_parts(spark, partials_path, PARTIALS_SCHEMA).groupBy("movieId", "day").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.try_divide(F.sum("rating_sum"), F.sum("n_ratings")).alias("avg_rating"),
     )
@@ -142,19 +146,23 @@ USER_PARTIALS_SCHEMA = T.StructType([
     T.StructField("rating_sum", T.DoubleType()),
     T.StructField("first_ts", T.LongType()),
     T.StructField("last_ts", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 USER_FILMS_SCHEMA = T.StructType([
     T.StructField("userId", T.LongType()),
     T.StructField("movieId", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
 ])
 
 
+def add_users(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("userId").agg(
+        *(F.sum(c).alias(c) for c in ("n_rows", "n_ratings", "rating_sum")),
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"))
+
+
 def start_user_activity(ratings: DataFrame, path: str, checkpoint: str):
     """Per micro-batch, append each user's partial counts, sums and time range to
     ``path/partials`` and the batch's distinct (user, film) pairs to ``path/films``, each in its
-    own ``batch_id`` partition written in replace mode (a replayed batch overwrites itself).
+    own part, which a replayed batch replaces.
     Distinct films are counted when reading, over the union of the pairs."""
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -164,12 +172,8 @@ def start_user_activity(ratings: DataFrame, path: str, checkpoint: str):
             F.max("timestamp").alias("last_ts"),
         )
         pairs = batch.select("userId", "movieId").distinct()
-        for name, df in (("partials", partials), ("films", pairs)):
-            (
-                df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id").parquet(f"{path}/{name}")
-            )
+        add_part(partials, f"{path}/partials", batch_id, add_users)
+        add_part(pairs, f"{path}/films", batch_id, DataFrame.distinct)
 
     return ratings.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint) \
         .trigger(availableNow=True).start()
@@ -177,17 +181,12 @@ def start_user_activity(ratings: DataFrame, path: str, checkpoint: str):
 
 def user_activity(spark: SparkSession, path: str) -> DataFrame:
     """(userId, n_rows, n_films, avg_rating, first_ts, last_ts) from the stored partials."""
-    def read(name: str, schema: T.StructType) -> DataFrame:
-        where = f"{path}/{name}"
-        return spark.read.schema(schema).parquet(where) if path_exists(spark, where) \
-            else spark.createDataFrame([], schema)
-
-    totals = read("partials", USER_PARTIALS_SCHEMA).groupBy("userId").agg(
+    totals = read_parts(spark, f"{path}/partials", USER_PARTIALS_SCHEMA).groupBy("userId").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.try_divide(F.sum("rating_sum"), F.sum("n_ratings")).alias("avg_rating"),
         F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"),
     )
-    films = read("films", USER_FILMS_SCHEMA).select("userId", "movieId").distinct() \
+    films = read_parts(spark, f"{path}/films", USER_FILMS_SCHEMA).distinct() \
         .groupBy("userId").agg(F.count(F.lit(1)).alias("n_films"))
     return totals.join(films, "userId").select("userId", "n_rows", "n_films", "avg_rating", "first_ts", "last_ts")
 
