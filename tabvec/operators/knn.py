@@ -14,7 +14,7 @@ error — is re-scored with a strictly left-to-right sum in double, the same ord
 ``aggregate(zip_with(...))`` in SQL, and ranked by (score, id). Near-ties at the cut therefore
 resolve exactly as a sequential evaluation would.
 
-Parallelism: the co-group stage is CPU-bound, so its partition count is set explicitly to the
+Parallelism: the co-group stage is CPU-bound, so its partition count is set explicitly from the
 number of block pairs (adaptive execution would merge the small shuffle into a few tasks),
 and blocks are made small enough that there are several block pairs per core.
 """
@@ -43,6 +43,7 @@ def result_schema(id_type: T.DataType = T.LongType()) -> T.StructType:
 
 RESULT_SCHEMA = result_schema()
 
+PAIRS_PER_TASK = 8
 _PAIR_CHUNK = 8192  # candidate pairs re-scored per numpy step (bounds task memory)
 
 
@@ -54,8 +55,10 @@ def exact_scores(a: np.ndarray, b: np.ndarray, metric: str) -> np.ndarray:
     return np.sqrt(np.cumsum(d * d, axis=1)[:, -1])
 
 
-def top_k_block(Q: np.ndarray, qids: np.ndarray, C: np.ndarray, cids: np.ndarray, k: int, metric: str):
-    """Best ``k`` corpus rows per query inside one block pair: (query_id, rank, id, score) arrays."""
+def top_k_block(Q: np.ndarray, qids: np.ndarray, C: np.ndarray, cids: np.ndarray, k: int, metric: str,
+                allowed: np.ndarray | None = None):
+    """Best ``k`` corpus rows per query inside one block pair: (query_id, rank, id, score) arrays.
+    ``allowed`` (queries x corpus rows) leaves pairs out."""
     nq, nc = Q.shape[0], C.shape[0]
     kk = min(k, nc)
     if nq == 0 or kk == 0:
@@ -66,6 +69,8 @@ def top_k_block(Q: np.ndarray, qids: np.ndarray, C: np.ndarray, cids: np.ndarray
         cost = -prod
     else:
         cost = (Q32 * Q32).sum(axis=1)[:, None] + (C32 * C32).sum(axis=1)[None, :] - 2.0 * prod
+    if allowed is not None:
+        cost[~allowed] = np.inf
     cut = np.partition(cost, kk - 1, axis=1)[:, kk - 1]
     # Rounding bound of the float32 product (d terms, unit roundoff 2^-24, Cauchy-Schwarz),
     # doubled because both a candidate's cost and the cut carry it.
@@ -76,7 +81,8 @@ def top_k_block(Q: np.ndarray, qids: np.ndarray, C: np.ndarray, cids: np.ndarray
         tol = rel * q_norm * c_max + 1e-12
     else:
         tol = rel * (q_norm + c_max) ** 2 + 1e-12
-    qi, ci = np.nonzero(cost <= (cut + tol)[:, None])
+    near = cost <= (cut + tol)[:, None]
+    qi, ci = np.nonzero(near if allowed is None else near & allowed)
     score = np.empty(len(qi), dtype=np.float64)
     for s in range(0, len(qi), _PAIR_CHUNK):
         e = s + _PAIR_CHUNK
@@ -122,9 +128,9 @@ def block_of(key: str, blocks: int):
 
 
 def cogroup_partitions(spark, groups: int) -> int:
-    """One task per block pair, up to 16 per core of the cluster; beyond that a task handles
-    several block pairs one after another (memory still holds one pair at a time)."""
-    return max(1, min(groups, 16 * spark.sparkContext.defaultParallelism))
+    """Tasks for ``groups`` block pairs: ``PAIRS_PER_TASK`` pairs each, about 100 MB of shuffled
+    vectors, handled one after another; fewer pairs each while that leaves cores idle."""
+    return max(1, math.ceil(groups / PAIRS_PER_TASK), min(groups, 4 * spark.sparkContext.defaultParallelism))
 
 
 def plan_blocks(n_q: int, n_c: int, block_rows: int, min_groups: int) -> tuple[int, int]:
