@@ -81,14 +81,15 @@ def _tidy(text: str) -> str:
 
 
 def html_to_text(html: str | None) -> tuple[str | None, str | None]:
-    """(title, visible text) of one HTML document; (None, None) for None."""
+    """(title, visible text) of one HTML document; (None, None) for None. Text without tags is only trimmed."""
     if html is None:
         return None, None
     parser = _PageText()
     parser.feed(html)
     parser.close()
     title = None if parser.title_parts is None else " ".join("".join(parser.title_parts).split())
-    return title, _tidy("".join(parser.parts))
+    text = "".join(parser.parts)
+    return title, text.strip() if parser.get_starttag_text() is None else _tidy(text)
 
 
 def _pieces(text: str, sep: str) -> list[str]:

@@ -60,7 +60,7 @@ def test_html_extraction():
     assert "<" not in text
     assert "Home · About" in text and 'First "para"' in text and "© ©" in text and "item" in text
     assert text.index("First") < text.index("line two") < text.index("Second")
-    assert html_to_text("just words  here ") == (None, "just words  here".replace("  ", " "))
+    assert html_to_text("just words  here ") == (None, "just words  here")
     assert html_to_text("") == (None, "") and html_to_text(None) == (None, None)
 
 
