@@ -5,7 +5,9 @@ registers gather similar sets in buckets. A bucket of n members costs about n co
 In the first turn every document meets the smallest of the ids that lead its buckets, which joins
 most copies. Later turns sort each bucket that still holds several components by further
 registers, so that the most similar sets stand together, and compare neighbours of different
-components. Each turn sorts by other registers first, until one finds no more links.
+components. Each turn sorts by other registers first, until one finds no more links. A last step
+then finds every link that is left between the components of a bucket, by the rare shingles that
+similar sets must share.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabvec.llm.components import components
@@ -24,6 +26,7 @@ from tabvec.operators.materialize import materialize
 
 SLACK = 0.18  # over four standard errors of a similarity estimated from 128 registers
 REACH = 3  # neighbours that a set meets in each sorted bucket
+GRADES = 20  # sizes of one grade differ by a factor of exp(1 / GRADES) at most
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -123,16 +126,20 @@ def leading_pairs(members: DataFrame) -> DataFrame:
     return members.join(lead, "key").where("a <> id").groupBy(F.col("id").alias("b")).agg(F.min("a").alias("a")).select("a", "b")
 
 
+def mixed_buckets(placed: DataFrame) -> DataFrame:
+    """The keys of buckets that hold several components."""
+    return placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
+
+
 def neighbours(placed: DataFrame, turn: int) -> DataFrame:
     """Pairs of different components that stand together when buckets are sorted by ``near``.
 
     ``turn`` chooses the register that counts most; rows that differ in it are not compared, which
     also splits large buckets.
     """
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
     shift = 16 * (turn % ROWS_PER_BAND)
     near = F.shiftleft("near", shift).bitwiseOR(F.shiftrightunsigned("near", 64 - shift)) if shift else F.col("near")
-    rows = placed.join(mixed, "key").select("key", F.shiftright(near, 48).alias("first"), near.alias("near"), "id", "component")
+    rows = placed.join(mixed_buckets(placed), "key").select("key", F.shiftright(near, 48).alias("first"), near.alias("near"), "id", "component")
     rows = rows.repartition("key", "first")
     order = Window.partitionBy("key", "first").orderBy("near", F.xxhash64("id", F.lit(turn)))
     before = [F.lag(F.struct("id", "component"), k).over(order) for k in range(1, REACH + 1)]
@@ -141,6 +148,64 @@ def neighbours(placed: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")).distinct()
 
 
+def shingle_rows(docs: DataFrame, width: int) -> DataFrame:
+    """``shingle, id, component, size``: one row per distinct shingle of each document."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                sets = shingle_sets(part["text"], width)
+                sizes = np.array([len(s) for s in sets])
+                owner = pa.array(np.repeat(np.arange(len(sets)), sizes))
+                yield pa.record_batch({
+                    "shingle": pa.array(np.concatenate(sets).view(np.int64)),
+                    "id": part["id"].take(owner),
+                    "component": part["component"].take(owner),
+                    "size": pa.array(np.repeat(sizes, sizes)),
+                })
+
+    kind = docs.schema["id"].dataType.simpleString()
+    return docs.select("id", "component", "text").mapInArrow(run, f"shingle long, id {kind}, component {kind}, size long")
+
+
+def remaining_pairs(placed: DataFrame, texts: DataFrame, percent: int, width: int) -> DataFrame:
+    """Every pair of different components that can reach the similarity, among all sets in mixed buckets.
+
+    Sets of x and y shingles are similar if they share ``percent * (x + y) / (100 + percent)`` of
+    them. With the shingles of each set in one common order, the first that both hold must have
+    as many behind it in either set. Rare shingles come first, so text that many documents share
+    makes no pairs unless it suffices for the similarity. Shingles of one component only can't be shared.
+    """
+    rest = placed.join(mixed_buckets(placed), "key").select("id", "component").distinct().join(texts, "id")
+    rows = shingle_rows(rest, width)
+    held = rows.groupBy("shingle", "component").agg(F.count("*").alias("n")).groupBy("shingle").agg(
+        F.sum("n").alias("n"), F.max_by("component", "n").alias("main"), F.count("*").alias("owners")).where("owners > 1")
+    shared = rows.join(held, "shingle").groupBy("id", "component", "size").agg(
+        F.sort_array(F.collect_list(F.struct("n", "shingle", "main"))).alias("shared")).where(F.size("shared") * 100 >= F.col("size") * percent)
+    shared = materialize(shared, "shared-shingles")
+    rows = shared.select("id", "component", "size", F.size("shared").alias("left"), F.posexplode("shared").alias("at", "own")).select(
+        "id", "component", "size", "own.shingle", (F.col("left") - F.col("at")).alias("left"), (F.col("component") == F.col("own.main")).alias("main"))
+
+    def grade(size: Column) -> Column:
+        return F.floor(F.log(size) * GRADES).cast("int")
+
+    # the smaller set of a pair waits under its grade of size, the larger one visits all grades it can
+    # match; members of a shingle's main component meet only those of others
+    small = rows.where(F.col("left") * (100 + percent) >= F.col("size") * 2 * percent).select(
+        "shingle", grade(F.col("size")).alias("grade"), "main", F.col("id").alias("a"), F.col("component").alias("component_a"),
+        F.col("size").alias("size_a"), F.col("left").alias("left_a"))
+    least = F.greatest(F.lit(1.0), F.col("size") * percent / 100)
+    large = rows.where(F.col("left") * 100 >= F.col("size") * percent).withColumn("grade", F.explode(F.sequence(grade(least * 0.999), grade(F.col("size")))))
+    least = F.greatest(least, F.exp(F.col("grade") / GRADES)) * 0.999
+    large = large.where(F.col("left") * (100 + percent) >= (F.col("size") + least) * percent).select(
+        "shingle", "grade", F.explode(F.when(F.col("main"), F.array(F.lit(False))).otherwise(F.array(F.lit(False), F.lit(True)))).alias("main"),
+        F.col("id").alias("b"), F.col("component").alias("component_b"), F.col("size").alias("size_b"), F.col("left").alias("left_b"))
+    pairs = small.join(large, ["shingle", "grade", "main"]).where("component_a <> component_b").where(
+        "size_a < size_b or size_a = size_b and a < b").where(
+        F.least("left_a", "left_b") * (100 + percent) >= (F.col("size_a") + F.col("size_b")) * percent)
+    return pairs.select("a", "b").distinct()
+
+
 def merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     """The groups after further links between their members; nodes without a group are their own."""
     for end in "ab":
@@ -186,6 +251,9 @@ def link_near_duplicates(
         tried = tried.unionByName(pairs)
         groups = materialize(merged(groups, found), "groups")
         turn += 1
+    found = materialize(confirmed(remaining_pairs(placed, texts, percent, width), texts, percent, width), "found")
+    if not found.isEmpty():
+        groups = materialize(merged(groups, found), "groups")
     names = sets.select("digest", F.col("id").alias("first")).join(groups, F.col("first") == F.col("node"), "left").select(
         "digest", F.coalesce("component", "first").alias("component"))
     return sketches.join(names, "digest", "left").select("id", "n_shingles", F.coalesce("component", "id").alias("component"))

@@ -50,6 +50,24 @@ def test_equals_brute_force(spark, rows):
     assert {r.id: (r.n_shingles, r.component) for r in got} == brute(rows)
 
 
+def test_pairs_among_many_texts_of_one_template(spark):
+    """Texts of one template stay just below the similarity; pairs that share one more passage reach it."""
+    r = random.Random(3)
+
+    def words(n):
+        return [f"w{r.randrange(10**9)}" for _ in range(n)]
+
+    template, rows, want = words(172), [], {}
+    for k in range(1500):
+        extra = words(4)
+        for i in (k, 10_000 + k):
+            rows.append((i, " ".join(template + extra + words(28)), None, None, 0, "", ""))
+            want[i] = k
+    r.shuffle(rows)
+    got = link_near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {x.id: x.component for x in got} == want
+
+
 def test_empty_table(spark):
     assert link_near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
 
