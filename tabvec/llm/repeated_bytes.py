@@ -3,7 +3,9 @@
 Every string of ``length`` bytes has an anchor: the place with the smallest hash of a few bytes
 in it. Equal strings have equal anchors, so only text around anchors that occur twice can
 repeat. That text travels to one group per range of anchor hashes, which sorts its suffixes and
-answers which strings also start earlier. Documents are cut where such strings cover them.
+answers which strings also start earlier. An anchor in a common line can gather more text than a
+group may hold; the strings around it are dealt out one by one instead, by a hash of the whole
+string. Documents are cut where strings that start earlier cover them.
 """
 
 from __future__ import annotations
@@ -21,7 +23,9 @@ from tabvec.llm.suffix_array import repeats
 from tabvec.operators.materialize import materialize
 
 GRAM = 32
+SHARED, REPEATED, FREQUENT = range(3)  # what the bits of an answer say of anchors or strings
 BLOCK = 1 << 17
+MOST = 1 << 15  # stretches around one anchor that are sorted together
 
 
 def anchor_places(data: np.ndarray, length: int) -> np.ndarray:
@@ -79,21 +83,35 @@ class Stretches:
         raw = self.data.tobytes()
         return [raw[a:b] for a, b in zip(begins, begins + self.counts[number] + self.length - 1, strict=True)]
 
-    def shared(self, answers: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Stretches whose anchor occurs elsewhere: those to send, and copies of one in this chunk."""
+    def strings(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the strings of some stretches start, and a 128-bit name for each."""
+        places = members(self.begins, self.counts, number)
+        raw = self.data.tobytes()
+        return places, np.frombuffer(b"".join([xxhash.xxh3_128_digest(raw[k : k + self.length]) for k in places.tolist()]), "S16")
+
+    def shared(self, answers: pa.Table, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Stretches whose anchor occurs elsewhere: those to send, those around frequent anchors, and copies of one in this chunk."""
         again = seen_before(self.anchors)
         once = np.flatnonzero(~again)
         order, cuts = by_leading_bits(self.anchors[once], bits)
-        elsewhere = np.zeros(len(once), bool)
-        for part, flags in zip(answers["part"].to_pylist(), answers["bits"].to_pylist(), strict=True):
+        elsewhere, frequent = np.zeros((2, len(once)), bool)
+        for part, kind, flags in zip(*(answers[c].to_pylist() for c in ("part", "kind", "bits")), strict=True):
             own = order[cuts[part] : cuts[part + 1]]
-            elsewhere[own] = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(own)).view(bool)
+            (frequent if kind == FREQUENT else elsewhere)[own] = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(own)).view(bool)
         known = np.sort(np.concatenate([self.anchors[again], self.anchors[once[elsewhere]]]))
         at = np.searchsorted(known, self.anchors)
         both = np.flatnonzero(known[np.minimum(at, len(known) - 1)] == self.anchors) if len(known) else at[:0]
         text = np.array([hash_of(x) for x in self.rows(both)], np.uint64)
         copy = seen_before(text)
-        return both[~copy], both[copy]
+        often = np.isin(self.anchors[both], self.anchors[once[frequent]])
+        return both[~copy & ~often], both[~copy & often], both[copy]
+
+
+def named_before(names: np.ndarray) -> np.ndarray:
+    """For each 128-bit name, whether an equal one stands earlier in the array."""
+    out = np.ones(len(names), bool)
+    out[np.unique(names, return_index=True)[1]] = False
+    return out
 
 
 def hash_of(text: bytes) -> int:
@@ -117,36 +135,63 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     chunks, size = ordered_chunks(docs, id_col, text_col)
     bits = group_bits(size // 8)
+    name_bits = min(15, bits + 4)  # the names of all strings take up to 16 times the room of the text
 
     def name_anchors(table: pa.Table) -> pa.Table:
         own = Stretches(ordered(table)["text"], length)
         anchors = own.anchors[~seen_before(own.anchors)]
         order, cuts = by_leading_bits(anchors, bits)
         anchors = anchors[order]
+        every, counts = np.unique(own.anchors, return_counts=True)
+        counts = np.minimum(counts, 65535).astype(np.uint16)[np.searchsorted(every, anchors)]
         parts = np.flatnonzero(np.diff(cuts))
         return pa.table({
             "chunk": pa.array(np.full(len(parts), table["chunk"][0].as_py(), np.int32)), "part": pa.array(parts.astype(np.int32)),
-            "anchors": pa.array([anchors[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary())})
+            "anchors": pa.array([anchors[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()),
+            "counts": pa.array([counts[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary())})
 
     def find_shared(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x.as_py(), np.uint64) for x in table["anchors"]]
         every = np.concatenate(parts)
         known = np.unique(every[seen_before(every)])
-        flags = [np.isin(x, known) for x in parts]
-        bits = pa.array([np.packbits(x).tobytes() if x.any() else None for x in flags], pa.binary())
-        return pa.table({"chunk": table["chunk"], "part": table["part"], "kind": pa.array(np.zeros(len(flags), np.int32)), "bits": bits}).filter(bits.is_valid())
+        counts = np.concatenate([np.frombuffer(x.as_py(), np.uint16) for x in table["counts"]])
+        again = np.isin(every, known)
+        totals = np.bincount(np.searchsorted(known, every[again]), counts[again], minlength=len(known))
+        answers = []
+        for kind, anchors in ((SHARED, known), (FREQUENT, known[totals > MOST])):
+            flags = [np.isin(x, anchors) for x in parts]
+            bits = pa.array([np.packbits(x).tobytes() if x.any() else None for x in flags], pa.binary())
+            kinds = pa.array(np.full(len(flags), kind, np.int32))
+            answers.append(pa.table({"chunk": table["chunk"], "part": table["part"], "kind": kinds, "bits": bits}).filter(bits.is_valid()))
+        return pa.concat_tables(answers)
 
     def send_text(table: pa.Table, answers: pa.Table) -> pa.Table:
         own = Stretches(ordered(table)["text"], length)
-        sent, _ = own.shared(answers, bits)
+        sent, often, _ = own.shared(answers, bits)
         order, cuts = by_leading_bits(own.anchors[sent], bits)
         sent = sent[order]
         rows, counts = own.rows(sent), own.counts[sent].astype(np.int32)
         parts = np.flatnonzero(np.diff(cuts))
+        texts = [b"".join(rows[cuts[p] : cuts[p + 1]]) for p in parts]
+        counts = [counts[cuts[p] : cuts[p + 1]].tobytes() for p in parts]
+        _, names = own.strings(often)
+        names = names[~named_before(names)]
+        order, cuts = by_leading_bits(leading(names), name_bits)
+        names, named = names[order], np.flatnonzero(np.diff(cuts))
+        texts += [names[cuts[p] : cuts[p + 1]].tobytes() for p in named]
+        parts = np.concatenate([parts, named + (1 << bits)])  # groups of names follow those of text
         return pa.table({
             "chunk": pa.array(np.full(len(parts), table["chunk"][0].as_py(), np.int32)), "part": pa.array(parts.astype(np.int32)),
-            "texts": pa.array([b"".join(rows[cuts[p] : cuts[p + 1]]) for p in parts], pa.binary()),
-            "counts": pa.array([counts[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary())})
+            "texts": pa.array(texts, pa.binary()), "counts": pa.array(counts + [None] * len(named), pa.binary())})
+
+    def find_repeated(table: pa.Table) -> pa.Table:
+        return sort_suffixes(table) if table["part"][0].as_py() < 1 << bits else compare_names(table)
+
+    def compare_names(table: pa.Table) -> pa.Table:
+        table = table.sort_by("chunk")
+        parts = [np.frombuffer(x.as_py(), "S16") for x in table["texts"]]
+        flags = np.split(named_before(np.concatenate(parts)), np.cumsum([len(x) for x in parts])[:-1])
+        return repeated_answer(table, flags)
 
     def sort_suffixes(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
@@ -164,22 +209,33 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
         begins = np.cumsum(every) - every
         flags = np.repeat(copy, every)
         flags[members(begins, every, new)] = repeats(text, members(stops - sizes[new] - 1, every[new], np.arange(len(new))), length)
-        flags = np.split(flags, np.cumsum([x.sum() for x in counts])[:-1])
+        return repeated_answer(table, np.split(flags, np.cumsum([x.sum() for x in counts])[:-1]))
+
+    def repeated_answer(table: pa.Table, flags: list[np.ndarray]) -> pa.Table:
         return pa.table({
-            "chunk": table["chunk"], "part": table["part"], "kind": pa.array(np.ones(len(flags), np.int32)),
+            "chunk": table["chunk"], "part": table["part"], "kind": pa.array(np.full(len(flags), REPEATED, np.int32)),
             "bits": pa.array([np.packbits(x).tobytes() for x in flags], pa.binary())})
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = ordered(table)
         own = Stretches(table["text"], length)
         kinds = answers["kind"].to_numpy()
-        sent, copies = own.shared(answers.filter(pa.array(kinds == 0)), bits)
+        sent, often, copies = own.shared(answers.filter(pa.array(kinds != REPEATED)), bits)
         flagged = np.zeros(len(own.data), bool)
         order, cuts = by_leading_bits(own.anchors[sent], bits)
         sent = sent[order]
-        found = answers.filter(pa.array(kinds == 1))
+        places, names = own.strings(often)
+        again = named_before(names)
+        flagged[places[again]] = True
+        places, names = places[~again], names[~again]
+        name_order, name_cuts = by_leading_bits(leading(names), name_bits)
+        places = places[name_order]
+        found = answers.filter(pa.array(kinds == REPEATED))
         for part, flags in zip(found["part"].to_pylist(), found["bits"].to_pylist(), strict=True):
-            at = members(own.begins, own.counts, sent[cuts[part] : cuts[part + 1]])
+            if part < 1 << bits:
+                at = members(own.begins, own.counts, sent[cuts[part] : cuts[part + 1]])
+            else:
+                at = places[name_cuts[part - (1 << bits)] : name_cuts[part - (1 << bits) + 1]]
             flagged[at] = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(at)).view(bool)
         flagged[members(own.begins, own.counts, copies)] = True
         gone = covered(flagged, length, len(own.data))
@@ -197,16 +253,21 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     by_chunk = chunks.groupBy("chunk")
     answer = "chunk int, part int, kind int, bits binary"
-    known = by_chunk.applyInArrow(name_anchors, "chunk int, part int, anchors binary").groupBy("part").applyInArrow(find_shared, answer)
+    known = by_chunk.applyInArrow(name_anchors, "chunk int, part int, anchors binary, counts binary").groupBy("part").applyInArrow(find_shared, answer)
     # both answers are read twice, by tasks that must agree on them
     known = materialize(known, "shared-anchors")
     texts = by_chunk.cogroup(known.groupBy("chunk")).applyInArrow(send_text, "chunk int, part int, texts binary, counts binary")
-    found = texts.groupBy("part").applyInArrow(sort_suffixes, answer)
+    found = texts.groupBy("part").applyInArrow(find_repeated, answer)
     kind = chunks.schema["id"].dataType.simpleString()
     return by_chunk.cogroup(known.unionByName(found).groupBy("chunk")).applyInArrow(
         cut, f"id {kind}, n_bytes long, spans array<array<long>>, kept binary")
 
 
+def leading(names: np.ndarray) -> np.ndarray:
+    """The first 64 bits of 128-bit names."""
+    return np.ascontiguousarray(names).view(np.uint64)[::2]
+
+
 def members(first: np.ndarray, counts: np.ndarray, number: np.ndarray) -> np.ndarray:
     """The strings of some stretches, stretch after stretch."""
     sizes = counts[number]
