@@ -65,6 +65,9 @@ class Writer:
     def prose(self) -> str:
         return " ".join(self.sentence() for _ in range(self.r.choice([1, 1, 2, 4, 8])))
 
+    def phrase(self, part: str) -> str:
+        return self.r.choice(PHRASES[part]).replace("{}", self.word().capitalize())
+
     def leaf(self, tag: str, text: str, main: bool, linked: bool = False) -> None:
         if linked:
             text = f'<a href="/{self.r.random()}">{text}</a>'
@@ -86,32 +89,28 @@ class Writer:
     def around(self, part: str) -> None:
         """One part that is not main text."""
         end = self.open(part)
-
-        def phrase() -> str:
-            return self.r.choice(PHRASES[part]).replace("{}", self.word().capitalize())
-
         if part in ("menu", "share", "side") and self.r.random() < 0.8:
             if part == "side" and self.r.random() < 0.7:
-                self.leaf(self.r.choice(["h2", "h3", "h4", "p"]), phrase(), False)
+                self.leaf(self.r.choice(["h2", "h3", "h4", "p"]), self.phrase(part), False)
             self.out.append("<ul>")
             for _ in range(self.r.randint(2, 8)):
-                self.leaf("li", phrase() if self.r.random() < 0.3 else self.sentence(6 if part == "side" else 2).strip("."), False, self.r.random() < 0.9)
+                self.leaf("li", self.phrase(part) if self.r.random() < 0.3 else self.sentence(6 if part == "side" else 2).strip("."), False, self.r.random() < 0.9)
             self.out.append("</ul>")
         elif part == "comments":
-            self.leaf("h3", phrase(), False)
+            self.leaf("h3", self.phrase(part), False)
             inner = self.r.choice(["div", "li", "article", "p"] if self.named else ["div", "li", "p"])
             for _ in range(self.r.randint(1, 5)):
                 if inner != "p":
                     self.out.append(f'<{inner} class="{self.r.choice(ROLES[part])}">' if self.named else f"<{inner}>")
                 if self.r.random() < 0.6:
-                    self.leaf(self.r.choice(["span", "div", "h4", "p"]) if inner != "p" else "p", phrase(), False)
+                    self.leaf(self.r.choice(["span", "div", "h4", "p"]) if inner != "p" else "p", self.phrase(part), False)
                     self.out.append("<div></div>")
                 self.leaf("p", self.prose(), False)
                 if inner != "p":
                     self.out.append(f"</{inner}>")
         else:
             for _ in range(self.r.choice([1, 1, 2, 3])):
-                text = phrase() if self.r.random() < (0.5 if self.named else 0.8) else self.sentence(12)
+                text = self.phrase(part) if self.r.random() < (0.5 if self.named else 0.8) else self.sentence(12)
                 self.leaf(self.r.choice(["p", "div", "p", "label" if part == "form" else "h2"]), text, False, part in ("advert", "footer") and self.r.random() < 0.3)
         self.out.append(end)
 
@@ -123,7 +122,9 @@ class Writer:
             self.out.append("</header>" * header)
         for _ in range(self.r.choice([1, 2, 4, 8, 15])):
             kind = self.r.random()
-            if kind < 0.75:
+            if self.named and self.r.random() < 0.08:  # an article may speak of such things, too
+                self.leaf("p", self.phrase(self.r.choice(list(PHRASES))), True)
+            elif kind < 0.75:
                 self.leaf("p", self.prose(), True)
             elif kind < 0.82:
                 self.leaf(self.r.choice(["h2", "h3"]), self.sentence(8).strip("."), True)

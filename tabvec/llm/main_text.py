@@ -36,7 +36,8 @@ def features(block: Block) -> list[str]:
     names += [f"in {mark}" for mark in block.around]
     names += [f"near {mark}" for mark in block.nearest] or ["near nothing"]
     if len(text) <= PHRASE:
-        names += {f"word {word}" for word in re.findall(r"[^\W\d_]{3,}|©", text.lower())}
+        where = "marked word" if block.nearest else "word"
+        names += {f"{where} {word}" for word in re.findall(r"[^\W\d_]{3,}|©", text.lower())}
     return names
 
 
