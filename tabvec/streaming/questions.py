@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from tabvec.operators.models import HashingEmbedder, embed_texts
+from tabvec.operators.materialize import materialize
+from tabvec.operators.models import HashingEmbedder
 from tabvec.operators.questions import question_text
+from tabvec.operators.text_vectors import embed_once
 from tabvec.streaming.sources import stream_table
 from tabvec.workspace import run_dir
 
@@ -48,12 +50,20 @@ def first_texts(questions: DataFrame) -> DataFrame:
 
 
 def start_embed_questions(questions: DataFrame, model: Callable, out_path: str, checkpoint: str):
-    """Embed each id's first text once (batches of five, embed_texts' failure rule) into a
-    Parquet file sink. The seen-ids live in the state store and the sink commits each batch
-    once, so a restart does not embed an id into the output twice."""
-    embedded = embed_texts(first_texts(questions), "text", model, batch_size=5).select("id", "embedding", "ok", "error")
-    return embedded.writeStream.format("parquet").option("path", out_path) \
-        .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+    """Embed each id's first text once (batches of five, embed_texts' failure rule) into the table at ``out_path``.
+
+    The seen ids live in the state store, and each micro-batch has a folder of its own, so a restart
+    stores no id twice. Vectors are kept by text beside the table, in ``<out_path>_vectors``, before
+    the batch is written: a replayed batch sends no text again that the model has answered."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = materialize(batch, "first_texts")
+        vectors = embed_once(rows, f"{out_path}_vectors", "stream", model)
+        rows.join(vectors, "text", "left").select(
+            "id", "embedding", F.coalesce("ok", F.lit(False)).alias("ok"), "error").write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    return first_texts(questions).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).outputMode(
+        "append").trigger(availableNow=True).start()
 
 
 def stream_embed_questions(spark: SparkSession, data_dir: str, model: Callable | None = None) -> DataFrame:
