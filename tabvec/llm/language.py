@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tabvec.llm.hashing import joined, slices
 
 WINDOW = 256
+PIECES = 4  # of a text, to learn from
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 REACH = WINDOW - max(WIDTHS) + 1  # places at which every filter fits
@@ -82,7 +83,7 @@ def softmax(z: np.ndarray) -> np.ndarray:
 
 
 def train(texts: list[str], labels: list[str], epochs: int = 6, batch: int = 64, rate: float = 0.01, seed: int = 0) -> Network:
-    """Fit a network with Adam; every text lends up to four windows."""
+    """Fit a network with Adam. A language with few windows lends them several times, up to a quarter of the most frequent one's."""
     r = np.random.default_rng(seed)
     languages = sorted(set(labels))
     total = FILTERS * len(WIDTHS)
@@ -90,9 +91,11 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, batch: int = 64,
         languages, {w: r.normal(0, 0.1, (w, 256, FILTERS)).astype(np.float32) for w in WIDTHS}, np.zeros(total, np.float32),
         r.normal(0, 0.1, (total, len(languages))).astype(np.float32), np.zeros(len(languages), np.float32))
     x, owner = windows_of(*joined(pa.array(texts, pa.string())))
-    first = np.searchsorted(owner, np.arange(len(texts)))
-    keep = np.flatnonzero((np.arange(len(owner)) - first[owner]) < 4)
-    x, y = x[keep], np.array([languages.index(t) for t in labels])[owner[keep]]
+    y = np.array([languages.index(t) for t in labels])[owner]
+    own = [np.flatnonzero(y == k) for k in range(len(languages))]
+    least = max(map(len, own)) // 4
+    rows = np.concatenate([np.resize(at, max(len(at), least)) if len(at) else at for at in own])
+    x, y = x[rows], y[rows]
     params = [*net.filters.values(), net.shift, net.weights, net.bias]
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
     step = 0
@@ -118,22 +121,31 @@ def train(texts: list[str], labels: list[str], epochs: int = 6, batch: int = 64,
     return net
 
 
+def spread_pieces(text: str):
+    """Column of up to ``PIECES`` pieces of a text, one window long each, from the middle of equal parts of it."""
+    length = F.length(text)
+    n = F.least(F.lit(PIECES), F.ceil(length / WINDOW).cast("int"))
+    return F.transform(F.sequence(F.lit(1), n), lambda i: F.substring(
+        F.col(text), F.greatest(F.lit(1), F.floor((i - 0.5) * length / n).cast("int") - WINDOW // 2 + 1), F.lit(WINDOW)))
+
+
 def fit(docs: DataFrame, text_col: str, lang_col: str, id_col: str, rows: int = 6000) -> Network | None:
-    """Train on about ``rows`` documents with text and language, drawn by a hash of their ids.
+    """Train on about ``rows`` documents with text and language, as many of each language as there are, or its equal part.
 
-    The draw bounds what reaches the driver: at most 1,024 characters of each. None if there
-    are no such documents.
+    They are drawn by a hash of their ids, and each lends pieces from all over its text. So ``rows``
+    bounds what reaches the driver. None if there are no such documents.
     """
-    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}"))
-    n = known.count()
-    if not n:
-        return None
-    drawn = F.pmod(F.xxhash64(F.col(id_col), F.lit(11)), F.lit(1_000_000)) < F.lit(int(1_000_000 * min(1.0, rows / n)) + 1)
-    sample = known.where(drawn).select(F.substring(text_col, 1, 1024).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("h")).collect()
-    if not sample:
+    known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
+        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("h"), F.xxhash64(F.col(id_col), F.lit(11)).alias("draw"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    languages = sizes.count()
+    if not languages:
         return None
-    sample.sort(key=lambda r: (r.h, r.text))
-    return train([r.text for r in sample], [r.lang for r in sample])
+    share = F.least(F.lit(1.0), F.lit(rows / languages) / F.col("n"))
+    drawn = known.join(sizes, "lang").where(F.pmod("draw", F.lit(1_000_000)) < F.ceil(share * 1_000_000))
+    sample = drawn.select("h", "lang", F.explode(spread_pieces("text")).alias("text")).collect()
+    sample.sort(key=lambda r: (r.h, r.lang, r.text))
+    return train([r.text for r in sample], [r.lang for r in sample]) if sample else None
 
 
 def identify(docs: DataFrame, net: Network | None, text_col: str = "text") -> DataFrame:

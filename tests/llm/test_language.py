@@ -1,9 +1,11 @@
+import random
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tabvec.llm.hashing import joined
-from tabvec.llm.language import Reader, document_languages, identify, pooled, softmax, train, windows_of
+from tabvec.llm.language import Reader, document_languages, fit, identify, pooled, softmax, train, windows_of
 from tests.llm.samples import SCHEMA, corpus
 
 
@@ -28,3 +30,19 @@ def test_pair_tables_equal_plain_filters():
     x, _ = windows_of(*joined(pa.array(texts)))
     plain = softmax(pooled(net, x)[0] @ net.weights + net.bias)
     assert np.allclose(Reader(net).chances(x), plain, atol=1e-4)
+
+
+def test_learns_from_whole_texts_and_rare_languages(spark):
+    """Made-up languages; every text but the rare ones opens with the same foreign lines."""
+    r = random.Random(2)
+    words = {"aa": "kato mipe luna sori".split(), "bb": "brüst schkn zwerf grmpf".split(), "cc": "ouais éàè çoù nêtre".split()}
+
+    def text(lang: str, n: int) -> str:
+        return " ".join(r.choice(words[lang]) for _ in range(n))
+
+    opening = text("aa", 220)
+    rows = [(k, opening + text(lang, 2500), lang) for k, lang in enumerate(["aa", "bb"] * 150)] + [(1000 + k, text("cc", 300), "cc") for k in range(3)]
+    net = fit(spark.createDataFrame(rows, "id long, text string, lang string"), "text", "lang", "id", rows=200)
+    tests = [(k, text(lang, 100), lang) for k, lang in enumerate(["aa", "bb", "cc"] * 20)]
+    got = identify(spark.createDataFrame(tests, "id long, text string, lang string"), net).collect()
+    assert np.mean([g.lang == g.lang_pred for g in got]) > 0.95
