@@ -129,11 +129,27 @@ def spread_pieces(text: str):
         F.col(text), F.greatest(F.lit(1), F.floor((i - 0.5) * length / n).cast("int") - WINDOW // 2 + 1), F.lit(WINDOW)))
 
 
-def fit(docs: DataFrame, text_col: str, lang_col: str, id_col: str, rows: int = 6000) -> Network | None:
+def without_language(n: int, seed: int = 3) -> list[str]:
+    """Made-up windows that are no language: tables of numbers, rows of signs, random tokens."""
+    r = np.random.default_rng(seed)
+    digits, signs = list("0123456789"), list("|-_=+*/\\#$%&@!?.,;:<>()[]{}~^'\"")
+    tokens = [*digits, *"abcdefABCDEF", *map(chr, range(97, 123)), *map(chr, range(65, 91))]
+    found = []
+    for k in range(n):
+        own = [digits, signs, tokens, digits + signs][k % 4]
+        text = ""
+        while len(text) < WINDOW:
+            text += "".join(r.choice(own, r.integers(1, 30 if own is tokens else 9))) + r.choice(list("  \n\t|,"))
+        found.append(text[: WINDOW if k % 3 else r.integers(5, WINDOW)])
+    return found
+
+
+def fit(docs: DataFrame, text_col: str, lang_col: str, id_col: str, rows: int = 6000, others: int = 0) -> Network | None:
     """Train on about ``rows`` documents with text and language, as many of each language as there are, or its equal part.
 
     They are drawn by a hash of their ids, and each lends pieces from all over its text. So ``rows``
-    bounds what reaches the driver. None if there are no such documents.
+    bounds what reaches the driver. With ``others``, the network also learns from so many made-up
+    windows to answer ``und`` for text that is no language. None if there are no such documents.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("h"), F.xxhash64(F.col(id_col), F.lit(11)).alias("draw"))
@@ -145,14 +161,16 @@ def fit(docs: DataFrame, text_col: str, lang_col: str, id_col: str, rows: int =
     drawn = known.join(sizes, "lang").where(F.pmod("draw", F.lit(1_000_000)) < F.ceil(share * 1_000_000))
     sample = drawn.select("h", "lang", F.explode(spread_pieces("text")).alias("text")).collect()
     sample.sort(key=lambda r: (r.h, r.lang, r.text))
-    return train([r.text for r in sample], [r.lang for r in sample]) if sample else None
+    other = without_language(others)
+    pieces = [r.text.encode()[:WINDOW].decode(errors="ignore") for r in sample]
+    return train([*pieces, *other], [*(r.lang for r in sample), *["und"] * len(other)]) if sample else None
 
 
 def identify(docs: DataFrame, net: Network | None, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (0 to 1), judged from the whole text.
 
     ``und`` with score 0 marks texts that are null or hold no letter, and all texts if there is
-    no network. Existing columns with these names are replaced; every other column stays.
+    no network; a network that knows ``und`` may answer so for others. Existing columns with these names are replaced; every other column stays.
     """
     names = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
     docs = docs.select(*names, F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False)).alias("lang_pred"))
