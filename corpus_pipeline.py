@@ -17,11 +17,18 @@ from tabvec.llm.repeated_bytes import remove_repeated_bytes
 from tabvec.llm.source_mix import mix_sources
 from tabvec.operators.materialize import materialize
 
+SURE = 0.8  # chance of no language above which a text goes
+
 
 def keep_written_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any recognisable language: null texts and texts without letters."""
-    net = fit(docs, "text", "lang", "doc_id")
-    return identify(docs, net).where("lang_pred <> 'und'").select(docs.columns)
+    """Drop documents without any language: texts without letters, and such as the network surely takes for
+    numbers, signs or tokens. Short sentences around a token are less sure than ``SURE`` and stay.
+
+    Of rows with one id, one stays, so that later stages can tell documents by their ids.
+    """
+    net = fit(docs, "text", "lang", "doc_id", others=1500)
+    judged = identify(docs, net)
+    return judged.where((F.col("lang_pred") != "und") | F.col("lang_score").between(1e-9, SURE)).select(docs.columns).dropDuplicates(["doc_id"])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
