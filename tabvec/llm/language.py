@@ -148,17 +148,17 @@ def fit(docs: DataFrame, text_col: str, lang_col: str, id_col: str, rows: int =
     """Train on about ``rows`` documents with text and language, as many of each language as there are, or its equal part.
 
     They are drawn by a hash of their ids, and each lends pieces from all over its text. So ``rows``
-    bounds what reaches the driver. With ``others``, the network also learns from so many made-up
+    bounds what reaches the driver, and of more languages than that, the most frequent are learned. With ``others``, the network also learns from so many made-up
     windows to answer ``und`` for text that is no language. None if there are no such documents.
     """
     known = docs.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(id_col).alias("h"), F.xxhash64(F.col(id_col), F.lit(11)).alias("draw"))
-    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(rows)
     languages = sizes.count()
     if not languages:
         return None
     share = F.least(F.lit(1.0), F.lit(rows / languages) / F.col("n"))
-    drawn = known.join(sizes, "lang").where(F.pmod("draw", F.lit(1_000_000)) < F.ceil(share * 1_000_000))
+    drawn = known.join(F.broadcast(sizes), "lang").where(F.pmod("draw", F.lit(1_000_000)) < F.ceil(share * 1_000_000))
     sample = drawn.select("h", "lang", F.explode(spread_pieces("text")).alias("text")).collect()
     sample.sort(key=lambda r: (r.h, r.lang, r.text))
     other = without_language(others)
