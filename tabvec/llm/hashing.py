@@ -136,8 +136,11 @@ def whole_windows(first: np.ndarray, length: int, total: int) -> np.ndarray:
     return fits
 
 
-def seen_before(values: np.ndarray) -> np.ndarray:
-    """For each value, whether an equal one stands earlier in the array."""
+def seen_before(values: np.ndarray, more: np.ndarray | None = None) -> np.ndarray:
+    """For each value, whether an equal one stands earlier in the array.
+
+    With ``more``, values are equal only if these further hashes are equal too.
+    """
     out = np.zeros(len(values), bool)
     ordered = np.sort(values)
     twice = ordered[1:][ordered[1:] == ordered[:-1]]
@@ -146,9 +149,11 @@ def seen_before(values: np.ndarray) -> np.ndarray:
         table = np.zeros(1 << 22, bool)
         table[twice & low] = True
         at = np.flatnonzero(table[values & low])
-        at = at[np.argsort(values[at], kind="stable")]
-        found = values[at]
-        out[at[1:][found[1:] == found[:-1]]] = True
+        at = at[np.argsort(values[at], kind="stable") if more is None else np.lexsort((more[at], values[at]))]
+        same = values[at[1:]] == values[at[:-1]]
+        if more is not None:
+            same &= more[at[1:]] == more[at[:-1]]
+        out[at[1:][same]] = True
     return out
 
 

@@ -14,7 +14,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window as W
 
 from tabvec.llm.chunks import ordered_chunks
 from tabvec.llm.hashing import mix, rolling
@@ -76,12 +75,9 @@ def with_edited_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     (``near_next``). Null texts count as empty; empty texts are alike; rows without an id are
     left out; extra columns are ignored.
     """
-    chunks, _ = ordered_chunks(docs, id_col, text_col)
-    firsts = chunks.groupBy("chunk").agg(F.min("id").alias("first"))
-    order = W.orderBy("chunk")
-    firsts = firsts.withColumn("before", F.coalesce(F.lag("chunk").over(order), F.max("chunk").over(W.partitionBy())))
-    firsts = F.broadcast(firsts.select("first", "before"))  # one row per chunk
-    heads = chunks.join(firsts, F.col("id") == F.col("first")).select("id", "text", F.col("before").alias("chunk"), F.lit(True).alias("head"))
+    chunks, _, n = ordered_chunks(docs, id_col, text_col)
+    chunks = chunks.withColumn("head", F.lit(False))
+    heads = chunks.where("opens").withColumn("head", F.lit(True)).withColumn("chunk", F.pmod(F.col("chunk") - 1, F.lit(n)))
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by([("head", "ascending"), ("id", "ascending"), ("text", "ascending")])
@@ -102,7 +98,7 @@ def with_edited_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return pa.table([table["id"][:own], *(pa.array(c, k) for c, k in zip(columns, kinds, strict=True))], ["id", *names])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    return chunks.withColumn("head", F.lit(False)).unionByName(heads).groupBy("chunk").applyInArrow(
+    return chunks.unionByName(heads).groupBy("chunk").applyInArrow(
         run, f"id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double")
 
 

@@ -133,9 +133,9 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     than ``length`` lose nothing; rows without an id are left out; of repeated rows with one id,
     the order among them is arbitrary. Extra columns are ignored.
     """
-    chunks, size = ordered_chunks(docs, id_col, text_col)
+    chunks, size, _ = ordered_chunks(docs, id_col, text_col)
     bits = group_bits(size // 8)
-    name_bits = min(15, bits + 4)  # the names of all strings take up to 16 times the room of the text
+    name_bits = group_bits(2 * size)  # the names of all strings take up to 16 times the room of the text
 
     def name_anchors(table: pa.Table) -> pa.Table:
         own = Stretches(ordered(table)["text"], length)

@@ -1,6 +1,7 @@
 """Removing word passages that already stand earlier in the corpus.
 
-Every window of consecutive words gets a Rabin-Karp hash. A chunk of documents sends each
+Every window of consecutive words gets a Rabin-Karp hash, and 32 bits of a second one, as 64 bits
+alone would take some different windows of a large corpus for equal. A chunk of documents sends each
 distinct hash once to the group that owns its leading bits; hashes stand in document order, so
 that group sees which of them occur in an earlier chunk and answers with one bit per hash. The
 chunk then merges all repeated windows into maximal intervals and cuts them out.
@@ -14,28 +15,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvec.llm.chunks import ordered_chunks
-from tabvec.llm.hashing import Words, covered, rolling, seen_before, whole_windows
+from tabvec.llm.hashing import Words, covered, mix, rolling, seen_before, whole_windows
 
 GROUP_BYTES = 4 << 20
+WIDEST_BYTES = 64 << 20
 
 
 def group_bits(units: int) -> int:
-    """Leading hash bits that name a group, so that a group holds about GROUP_BYTES of hashes."""
-    return min(15, max(4, (units * 8 // GROUP_BYTES).bit_length()))
+    """Leading hash bits that name a group, so that a group holds about GROUP_BYTES of hashes.
+
+    Groups of a large corpus hold up to WIDEST_BYTES, as every chunk writes a row for each group.
+    """
+    fine, coarse = ((units * 8 // size).bit_length() for size in (GROUP_BYTES, WIDEST_BYTES))
+    return max(4, min(15, fine), coarse)
 
 
 def by_leading_bits(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
     """A stable order by leading bits, and where each group begins in it."""
-    group = (hashes >> np.uint64(64 - bits)).astype(np.uint16)
+    group = (hashes >> np.uint64(64 - bits)).astype(np.uint16 if bits <= 16 else np.int64)
     return np.argsort(group, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(group, minlength=1 << bits))])
 
 
-def passages(texts: pa.ChunkedArray, length: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, the starts of all windows within one text, their hashes, and which repeat an earlier one."""
+def passages(texts: pa.ChunkedArray, length: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words, the starts of all windows within one text, their two hashes, and which repeat an earlier one."""
     words = Words(texts)
     starts = np.flatnonzero(whole_windows(words.first, length, len(words.hashes)))
     hashes = rolling(words.hashes, length)[starts]
-    return words, starts, hashes, seen_before(hashes)
+    more = (mix(rolling(mix(words.hashes), length)[starts]) >> np.uint64(32)).astype(np.uint32)
+    return words, starts, hashes, more, seen_before(hashes, more)
 
 
 def answer_groups(sent: DataFrame) -> DataFrame:
@@ -44,8 +51,9 @@ def answer_groups(sent: DataFrame) -> DataFrame:
     def answer(table: pa.Table) -> pa.Table:
         table = table.sort_by("chunk")
         parts = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
-        cuts = np.cumsum([len(x) for x in parts])[:-1]
-        bits = [np.packbits(x).tobytes() if x.any() else None for x in np.split(seen_before(np.concatenate(parts)), cuts)]
+        more = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["more"]])
+        again = np.split(seen_before(np.concatenate(parts), more), np.cumsum([len(x) for x in parts])[:-1])
+        bits = [np.packbits(x).tobytes() if x.any() else None for x in again]
         return pa.table({"chunk": table["chunk"], "part": table["part"], "bits": pa.array(bits, pa.binary())}).filter(pa.array([x is not None for x in bits]))
 
     return sent.groupBy("part").applyInArrow(answer, "chunk int, part int, bits binary")
@@ -61,25 +69,26 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     out; of repeated rows with one id, the order among them is arbitrary. Extra columns are
     ignored.
     """
-    chunks, size = ordered_chunks(docs, id_col, text_col)
+    chunks, size, _ = ordered_chunks(docs, id_col, text_col)
     bits = group_bits(size // 6)
 
     def send(table: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("text", "ascending")])
-        _, _, hashes, again = passages(table["text"], length)
-        hashes = hashes[~again]
+        _, _, hashes, more, again = passages(table["text"], length)
+        hashes, more = hashes[~again], more[~again]
         order, cuts = by_leading_bits(hashes, bits)
-        hashes = hashes[order]
+        hashes, more = hashes[order], more[order]
         parts = np.flatnonzero(np.diff(cuts))
         return pa.table({
             "chunk": pa.array(np.full(len(parts), table["chunk"][0].as_py(), np.int32)),
             "part": pa.array(parts.astype(np.int32)),
             "hashes": pa.array([hashes[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()),
+            "more": pa.array([more[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()),
         })
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
         table = table.sort_by([("id", "ascending"), ("text", "ascending")])
-        words, starts, hashes, again = passages(table["text"], length)
+        words, starts, hashes, _, again = passages(table["text"], length)
         new = np.flatnonzero(~again)
         order, cuts = by_leading_bits(hashes[new], bits)
         for part, flags in zip(answers["part"].to_pylist(), answers["bits"].to_pylist(), strict=True):
@@ -91,7 +100,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         gone = covered(flagged, length, n)
         return without(table["id"], words, gone)
 
-    sent = chunks.groupBy("chunk").applyInArrow(send, "chunk int, part int, hashes binary")
+    sent = chunks.groupBy("chunk").applyInArrow(send, "chunk int, part int, hashes binary, more binary")
     kind = chunks.schema["id"].dataType.simpleString()
     return chunks.groupBy("chunk").cogroup(answer_groups(sent).groupBy("chunk")).applyInArrow(
         cut, f"id {kind}, n_words long, n_removed long, spans array<array<long>>, text string")
