@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 from itertools import chain
@@ -22,10 +23,21 @@ def tokenizer_path(name: str = "byte_bpe_50k.json", folder: str | None = None) -
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-#: How this vocabulary's tokenizer cuts a text before it merges bytes.
+#: How a byte-level tokenizer cuts a text before it merges bytes.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+def check_rule(settings: dict) -> None:
+    """Refuse a tokenizer file that cuts or alters texts in another way than by PIECES."""
+    cut = settings.get("pre_tokenizer") or {}
+    plain = cut.get("type") == "ByteLevel" and cut.get("use_regex", True) and not cut.get("add_prefix_space", True)
+    strips = any(t["lstrip"] or t["rstrip"] or t["single_word"] or " " in t["content"] for t in settings.get("added_tokens", []))
+    model = settings["model"]
+    others = [k for k in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges") if model.get(k)]
+    if not plain or strips or others or settings.get("normalizer") or model.get("type", "BPE") != "BPE":
+        raise ValueError("only plain byte-level BPE tokenizer files are supported")
+
+
 @lru_cache(maxsize=2)
 def _encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The byte-level vocabulary of a ``tokenizers`` file, run by a faster library, and the bytes of each id.
@@ -37,11 +49,13 @@ def _encoder(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     others = [b for b in range(256) if b not in printed]
     byte = {chr(b): b for b in printed} | {chr(256 + k): b for k, b in enumerate(others)}
     tokenizer = Tokenizer.from_file(path)
-    special = {t.content for t in tokenizer.get_added_tokens_decoder().values()}
+    check_rule(json.loads(tokenizer.to_str()))
+    special = {t.content: k for k, t in tokenizer.get_added_tokens_decoder().items()}
     ranks = {bytes(byte[c] for c in token): rank for token, rank in tokenizer.get_vocab().items() if token not in special}
-    byte_counts = np.zeros(max(ranks.values()) + 1, np.int64)
-    byte_counts[list(ranks.values())] = [len(token) for token in ranks]
-    return tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens={}), byte_counts
+    sizes = {rank: len(token) for token, rank in ranks.items()} | {k: len(name.encode()) for name, k in special.items()}
+    byte_counts = np.zeros(max(sizes) + 1, np.int64)
+    byte_counts[list(sizes)] = list(sizes.values())
+    return tiktoken.Encoding("vocabulary", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special), byte_counts
 
 
 def safe_cuts(data: np.ndarray) -> np.ndarray:
@@ -60,7 +74,8 @@ def safe_cuts(data: np.ndarray) -> np.ndarray:
 def encode(texts: pa.Array | pa.ChunkedArray, path: str, end: int = 0) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, ``end`` behind each text, and where each text begins.
 
-    Null texts count as empty.
+    Null texts count as empty. The name of a special token in a text becomes that token, as the
+    tokenizer does by default.
     """
     encoder, byte_counts = _encoder(path)
     data, offsets = joined(texts)
@@ -80,12 +95,12 @@ def encode(texts: pa.Array | pa.ChunkedArray, path: str, end: int = 0) -> tuple[
     lengths = ends[sample] - begins[sample]
     word_ends = np.cumsum(lengths)
     words = data[np.arange(lengths.sum()) + np.repeat(begins[sample] - word_ends + lengths, lengths)]
-    ids = np.array(encoder.encode_ordinary(words.tobytes().decode()), np.uint32)
+    ids = np.array(encoder.encode(words.tobytes().decode(), allowed_special="all"), np.uint32)
     upto = np.searchsorted(np.cumsum(byte_counts[ids]), word_ends, "right")
     sizes = np.diff(upto, prepend=0)
 
     raw = data.tobytes()
-    others = [encoder.encode_ordinary(raw[b:e].decode()) for b, e in zip(begins[alone], ends[alone], strict=True)] + [[end]]
+    others = [encoder.encode(raw[b:e].decode(), allowed_special="all") for b, e in zip(begins[alone], ends[alone], strict=True)] + [[end]]
     more = np.array([len(x) for x in others])
     table = np.concatenate([ids, np.fromiter(chain.from_iterable(others), np.uint32, more.sum())])
     sizes = np.concatenate([sizes, more])

@@ -81,7 +81,13 @@ class Matcher:
                 spared.append((start, end))
             elif any(c.isalpha() for c in before[start : end + 1]):
                 found.append((start, end, weight))
-        total = sum(w for a, b, w in found if not any(x <= a and b <= y for x, y in spared))
+        total, k, reach = 0.0, 0, -1  # of the phrases that begin up to a term, one reaches furthest
+        spared.sort()
+        for start, end, weight in sorted(found):
+            while k < len(spared) and spared[k][0] <= start:
+                reach = max(reach, spared[k][1])
+                k += 1
+            total += weight if end > reach else 0.0
         return float(np.log1p(20 * total / (len(text) + 100) ** 0.5))
 
     def score(self, text: str | None) -> float:

@@ -2,6 +2,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from tokenizers import Tokenizer
 
 from tabvec.llm.packing import pack
@@ -10,13 +11,11 @@ from tests.llm.samples import SCHEMA, corpus
 
 
 def tokenizer():
-    t = Tokenizer.from_file(tokenizer_path())
-    t.encode_special_tokens = True
-    return t
+    return Tokenizer.from_file(tokenizer_path())
 
 
 def test_word_cache_gives_the_tokenizers_ids():
-    texts = ["", " ", "a  b", "a   b \n c", "don't stop, it's 12 345!", "x  y z \x1c w", "<|endoftext|> a <|endoftext|>", "\n\n a", "日本 語 é ", "a\u00a0 b \u2003 c é \u3000d à b", "x\u2003 y \u2003z"]
+    texts = ["", " ", "a  b", "a   b \n c", "don't stop, it's 12 345!", "x  y z \x1c w", "<|endoftext|> a <|endoftext|>", "x <|endoftext|> y  <|endoftext|>  z a<|endoftext|>b c", "b a<|endoftext|>b <|endoftext|", "\n\n a", "日本 語 é ", "a\u00a0 b \u2003 c é \u3000d à b", "x\u2003 y \u2003z"]
     texts += [r[1] or "" for r in corpus(2)]
     ids, first = encode(pa.array(texts), tokenizer_path())
     t = tokenizer()
@@ -58,5 +57,10 @@ def test_windows_follow_the_shares(spark):
     assert 2.2 < sum(a for a, _ in first) / sum(b for _, b in first) < 4
 
 
+def test_other_kinds_of_tokenizers_are_refused():
+    with pytest.raises(ValueError):
+        encode(pa.array(["a"]), tokenizer_path("word_bpe_49k.json"))
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], SCHEMA)).count() == 0
