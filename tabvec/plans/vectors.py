@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabvec.operators.knn import knn
+from tabvec.operators.knn_regions import knn_by_region
 from tabvec.operators.materialize import materialize
 from tabvec.operators.vectors import dimension_counts, quarantine, tag_records, to_export_json, valid_vectors
 from tabvec.sources.parquet import write_parquet
@@ -62,7 +62,7 @@ def exact_neighbours(vectors: DataFrame, k: int, metric: str) -> DataFrame:
     """Every vector searched against all vectors (itself included)."""
     corpus = vectors.select("id", F.col("embedding").alias("vector"))
     queries = vectors.select(F.col("id").alias("query_id"), F.col("embedding").alias("vector"))
-    return knn(corpus, queries, k=k, metric=metric)
+    return knn_by_region(corpus, queries, k=k, metric=metric)
 
 
 def knn_exact(spark: SparkSession, data_dir: str) -> DataFrame:
