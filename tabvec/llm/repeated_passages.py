@@ -1,21 +1,24 @@
 """Removing word passages that already stand earlier in the corpus.
 
-Every window of consecutive words gets a Rabin-Karp hash, and 32 bits of a second one, as 64 bits
-alone would take some different windows of a large corpus for equal. A chunk of documents sends each
-distinct hash once to the group that owns its leading bits; hashes stand in document order, so
-that group sees which of them occur in an earlier chunk and answers with one bit per hash. The
-chunk then merges all repeated windows into maximal intervals and cuts them out.
+Every window of consecutive words gets a Rabin-Karp hash. A chunk of documents first sends 32 bits
+of each distinct hash to the group that owns its leading bits, which tells the chunk what may also
+occur elsewhere. Only these hashes travel whole, with a second hash, as 64 bits alone would take
+some different windows of a large corpus for equal. They stand in document order, so their group
+sees which of them occur in an earlier chunk and answers with one bit each. The chunk then merges
+all repeated windows into maximal intervals and cuts them out.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabvec.llm.chunks import ordered_chunks
 from tabvec.llm.hashing import Words, covered, mix, rolling, seen_before, whole_windows
+from tabvec.operators.materialize import materialize
 
 GROUP_BYTES = 4 << 20
 WIDEST_BYTES = 64 << 20
@@ -36,27 +39,61 @@ def by_leading_bits(hashes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarr
     return np.argsort(group, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(group, minlength=1 << bits))])
 
 
-def passages(texts: pa.ChunkedArray, length: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words, the starts of all windows within one text, their two hashes, and which repeat an earlier one."""
-    words = Words(texts)
-    starts = np.flatnonzero(whole_windows(words.first, length, len(words.hashes)))
-    hashes = rolling(words.hashes, length)[starts]
-    more = (mix(rolling(mix(words.hashes), length)[starts]) >> np.uint64(32)).astype(np.uint32)
-    return words, starts, hashes, more, seen_before(hashes, more)
+class Passages:
+    """All windows of ``length`` words within one text of a chunk, by two hashes each.
+
+    ``starts`` are their first words and ``again`` marks those that repeat an earlier one here.
+    """
+
+    def __init__(self, texts: pa.ChunkedArray, length: int):
+        self.words = Words(texts)
+        self.starts = np.flatnonzero(whole_windows(self.words.first, length, len(self.words.hashes)))
+        self.hashes = rolling(self.words.hashes, length)[self.starts]
+        self.more = mix(rolling(mix(self.words.hashes), length)[self.starts])
+        self.again = seen_before(self.hashes, self.more)
+
+    def marked(self, among: np.ndarray, answers: pa.Table, bits: int) -> np.ndarray:
+        """Those of the windows ``among`` that the groups' answers flag."""
+        order, cuts = by_leading_bits(self.hashes[among], bits)
+        found = [among[:0]]
+        for part, flags in zip(answers["part"].to_pylist(), answers["bits"].to_pylist(), strict=True):
+            own = among[order[cuts[part] : cuts[part + 1]]]
+            found.append(own[np.unpackbits(np.frombuffer(flags, np.uint8), count=len(own)).view(bool)])
+        return np.sort(np.concatenate(found))
+
+
+def to_groups(chunk: int, keys: np.ndarray, bits: int, **columns: np.ndarray) -> pa.Table:
+    """One row per group that owns some of the hashes, with the bytes of its part of each column; ``keys`` are the hashes."""
+    order, cuts = by_leading_bits(keys, bits)
+    parts = np.flatnonzero(np.diff(cuts))
+    table = {"chunk": pa.array(np.full(len(parts), chunk, np.int32)), "part": pa.array(parts.astype(np.int32))}
+    for name, values in columns.items():
+        values = values[order]
+        table[name] = pa.array([values[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary())
+    return pa.table(table)
 
 
-def answer_groups(sent: DataFrame) -> DataFrame:
-    """For each chunk and group, one bit per hash: does it occur in an earlier chunk?"""
+def answer(table: pa.Table, flags: np.ndarray, sizes: list[int], final: bool) -> pa.Table:
+    """One bit per hash for each row of a group; rows without any set bit are left out."""
+    bits = [np.packbits(x).tobytes() if x.any() else None for x in np.split(flags, np.cumsum(sizes)[:-1])]
+    rows = {"chunk": table["chunk"], "part": table["part"], "final": pa.array([final] * len(bits)), "bits": pa.array(bits, pa.binary())}
+    return pa.table(rows).filter(pa.array([x is not None for x in bits]))
 
-    def answer(table: pa.Table) -> pa.Table:
-        table = table.sort_by("chunk")
-        parts = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
-        more = np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table["more"]])
-        again = np.split(seen_before(np.concatenate(parts), more), np.cumsum([len(x) for x in parts])[:-1])
-        bits = [np.packbits(x).tobytes() if x.any() else None for x in again]
-        return pa.table({"chunk": table["chunk"], "part": table["part"], "bits": pa.array(bits, pa.binary())}).filter(pa.array([x is not None for x in bits]))
 
-    return sent.groupBy("part").applyInArrow(answer, "chunk int, part int, bits binary")
+def find_shared(table: pa.Table) -> pa.Table:
+    """Which short hashes occur more than once."""
+    parts = [np.frombuffer(x.as_py(), np.uint32) for x in table["short"]]
+    every = np.concatenate(parts)
+    ordered = np.sort(every)
+    return answer(table, np.isin(every, ordered[1:][ordered[1:] == ordered[:-1]]), [len(x) for x in parts], False)
+
+
+def find_repeated(table: pa.Table) -> pa.Table:
+    """Which whole hashes occur in an earlier chunk."""
+    table = table.sort_by("chunk")
+    parts = [np.frombuffer(x.as_py(), np.uint64) for x in table["hashes"]]
+    more = np.concatenate([np.frombuffer(x.as_py(), np.uint64) for x in table["more"]])
+    return answer(table, seen_before(np.concatenate(parts), more), [len(x) for x in parts], True)
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 20) -> DataFrame:
@@ -72,37 +109,40 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     chunks, size, _ = ordered_chunks(docs, id_col, text_col)
     bits = group_bits(size // 6)
 
-    def send(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("id", "ascending"), ("text", "ascending")])
-        _, _, hashes, more, again = passages(table["text"], length)
-        hashes, more = hashes[~again], more[~again]
-        order, cuts = by_leading_bits(hashes, bits)
-        hashes, more = hashes[order], more[order]
-        parts = np.flatnonzero(np.diff(cuts))
-        return pa.table({
-            "chunk": pa.array(np.full(len(parts), table["chunk"][0].as_py(), np.int32)),
-            "part": pa.array(parts.astype(np.int32)),
-            "hashes": pa.array([hashes[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()),
-            "more": pa.array([more[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()),
-        })
+    def ordered(table: pa.Table) -> pa.Table:
+        return table.sort_by([("id", "ascending"), ("text", "ascending")])
+
+    def send_short(table: pa.Table) -> pa.Table:
+        own = Passages(ordered(table)["text"], length)
+        hashes = own.hashes[~own.again]
+        short = (hashes << np.uint64(bits) >> np.uint64(32)).astype(np.uint32)  # the bits behind the group's
+        return to_groups(table["chunk"][0].as_py(), hashes, bits, short=short)
+
+    def send_whole(table: pa.Table, answers: pa.Table) -> pa.Table:
+        if not len(answers):
+            return pa.table({"chunk": pa.array([], pa.int32()), "part": pa.array([], pa.int32()), "hashes": pa.array([], pa.binary()), "more": pa.array([], pa.binary())})
+        own = Passages(ordered(table)["text"], length)
+        shared = own.marked(np.flatnonzero(~own.again), answers, bits)
+        return to_groups(table["chunk"][0].as_py(), own.hashes[shared], bits, hashes=own.hashes[shared], more=own.more[shared])
 
     def cut(table: pa.Table, answers: pa.Table) -> pa.Table:
-        table = table.sort_by([("id", "ascending"), ("text", "ascending")])
-        words, starts, hashes, _, again = passages(table["text"], length)
-        new = np.flatnonzero(~again)
-        order, cuts = by_leading_bits(hashes[new], bits)
-        for part, flags in zip(answers["part"].to_pylist(), answers["bits"].to_pylist(), strict=True):
-            own = new[order[cuts[part] : cuts[part + 1]]]
-            again[own] = np.unpackbits(np.frombuffer(flags, np.uint8), count=len(own)).view(bool)
-        n = len(words.hashes)
-        flagged = np.zeros(n, bool)
-        flagged[starts[again]] = True
-        gone = covered(flagged, length, n)
-        return without(table["id"], words, gone)
-
-    sent = chunks.groupBy("chunk").applyInArrow(send, "chunk int, part int, hashes binary, more binary")
+        table = ordered(table)
+        own = Passages(table["text"], length)
+        final = answers["final"].combine_chunks()
+        shared = own.marked(np.flatnonzero(~own.again), answers.filter(pc.invert(final)), bits)
+        own.again[own.marked(shared, answers.filter(final), bits)] = True
+        flagged = np.zeros(len(own.words.hashes), bool)
+        flagged[own.starts[own.again]] = True
+        return without(table["id"], own.words, covered(flagged, length, len(flagged)))
+
+    by_chunk, reply = chunks.groupBy("chunk"), "chunk int, part int, final boolean, bits binary"
+    short = by_chunk.applyInArrow(send_short, "chunk int, part int, short binary")
+    # read twice, by tasks that must agree on it
+    shared = materialize(short.groupBy("part").applyInArrow(find_shared, reply), "shared-passages")
+    whole = by_chunk.cogroup(shared.groupBy("chunk")).applyInArrow(send_whole, "chunk int, part int, hashes binary, more binary")
+    answers = shared.unionByName(whole.groupBy("part").applyInArrow(find_repeated, reply))
     kind = chunks.schema["id"].dataType.simpleString()
-    return chunks.groupBy("chunk").cogroup(answer_groups(sent).groupBy("chunk")).applyInArrow(
+    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(
         cut, f"id {kind}, n_words long, n_removed long, spans array<array<long>>, text string")
 
 
