@@ -135,7 +135,7 @@ def remove_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     chunks, size, _ = ordered_chunks(docs, id_col, text_col)
     bits = group_bits(size // 8)
-    name_bits = group_bits(2 * size)  # the names of all strings take up to 16 times the room of the text
+    name_bits = bits + 4  # the names of all strings take up to 16 times the room of the text
 
     def name_anchors(table: pa.Table) -> pa.Table:
         own = Stretches(ordered(table)["text"], length)
