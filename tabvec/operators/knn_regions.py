@@ -2,8 +2,9 @@
 
 The corpus is dealt to the nearest of a few centres, which gives regions with a radius. A query
 is first searched in its own region; its k-th best score there rules out every region whose
-centre is too far for its radius. Only the remaining regions get the query. Vectors without
-clusters rule out little and cost as much as a search of all block pairs.
+centre is too far for its radius. Queries of one region are packed together, and a block of them
+meets only regions that are left for one of its queries. Vectors without clusters rule out little
+and cost as much as a search of all block pairs.
 """
 
 from __future__ import annotations
@@ -12,10 +13,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabvec.operators.knn import _kernel, _stack, cogroup_partitions, knn, result_schema
+from tabvec.operators.knn import _stack, best, knn, meet, packed, vector_bytes
 from tabvec.operators.materialize import materialize
 
 MOST_REGIONS = 1024  # bounds what every task holds: this many centres
@@ -67,39 +68,17 @@ def regions_left(queries: DataFrame, centres: np.ndarray, radii: np.ndarray, met
                 hopeless = q @ centres.T + norm * radii < worst - 1e-6 * (norm * widest + 1)
             hopeless[np.arange(len(q)), batch["region"]] = True
             row, region = np.nonzero(~hopeless)
-            yield batch[["query_id", "vector"]].iloc[row].assign(region=region.astype(np.int32))
+            yield batch[["query_id", "block"]].iloc[row].assign(region=region.astype(np.int32))
 
-    kind = queries.select("query_id", "vector").schema.add("region", "integer")
-    return queries.select("query_id", "vector", "region", "worst").mapInPandas(choose, kind)
+    return queries.select("query_id", "block", "vector", "region", "worst").mapInPandas(choose, "query_id long, block int, region int")
 
 
-def search_regions(corpus: DataFrame, asked: DataFrame, k: int, metric: str, block_rows: int) -> DataFrame:
-    """The best ``k`` of each query in each block of the regions that it names."""
-
-    def every(n: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-
-    def own(key: str, n: str) -> Column:
-        return F.pmod(F.xxhash64(key), F.col(n)).cast("int")
-
-    def blocks(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias(name))
-
-    plan = materialize(blocks(corpus, "n_cb").join(blocks(asked, "n_qb"), "region"), "region-blocks")  # one row per region
-    parts = cogroup_partitions(corpus.sparkSession, plan.agg(F.sum(F.col("n_cb") * F.col("n_qb"))).first()[0] or 1)
-    plan = F.broadcast(plan)
-    q = asked.join(plan, "region").select("query_id", "vector", "region", own("query_id", "n_qb").alias("qb"), every("n_cb").alias("cb"))
-    c = corpus.join(plan, "region").select("id", "vector", "region", own("id", "n_cb").alias("cb"), every("n_qb").alias("qb"))
-    keys = ["region", "qb", "cb"]
-    return q.repartition(parts, *keys).groupBy(*keys).cogroup(c.repartition(parts, *keys).groupBy(*keys)).applyInPandas(
-        lambda a, b: _kernel(a, b, k, metric), result_schema(corpus.schema["id"].dataType))
-
-
-def best(found: DataFrame, k: int, metric: str) -> DataFrame:
-    order = F.desc("score") if metric == "dot" else F.asc("score")
-    place = F.row_number().over(Window.partitionBy("query_id").orderBy(order, F.asc("id")))
-    return found.select("query_id", "id", "score", place.alias("n")).filter(F.col("n") <= k).select(
-        "query_id", (F.col("n") - 1).cast("int").alias("rank"), "id", "score")
+def in_blocks(rows: DataFrame, key: str, block_rows: int) -> DataFrame:
+    """Add the ``block`` of each row: about ``block_rows`` rows of one region, numbered from 0."""
+    sizes = materialize(rows.groupBy("region").agg(F.ceil(F.count(F.lit(1)) / block_rows).cast("int").alias("blocks")), "region-blocks")
+    upto = F.sum("blocks").over(Window.orderBy("region")) - F.col("blocks")  # one row per region
+    sizes = F.broadcast(sizes.withColumn("first", upto.cast("int")))
+    return rows.join(sizes, "region").withColumn("block", F.col("first") + F.pmod(F.xxhash64(key), "blocks").cast("int")).drop("first", "blocks")
 
 
 def knn_by_region(corpus: DataFrame, queries: DataFrame, k: int, metric: str = "dot", block_rows: int = 2048) -> DataFrame:
@@ -112,12 +91,22 @@ def knn_by_region(corpus: DataFrame, queries: DataFrame, k: int, metric: str = "
         return knn(corpus, queries, k, metric, block_rows)
     drawn = corpus.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE * regions).toPandas()
     centres = spread_centres(_stack(drawn["vector"]), regions)
-    corpus = materialize(with_region(corpus.select("id", "vector"), centres), "regions")
+    size = vector_bytes(corpus, corpus.count())
+    corpus = materialize(in_blocks(with_region(corpus.select("id", "vector"), centres), "id", block_rows), "regions")
     radii = np.zeros(len(centres))
     for r in corpus.groupBy("region").agg(F.max("reach").alias("radius")).collect():
         radii[r.region] = r.radius
-    queries = materialize(with_region(queries.select("query_id", "vector"), centres), "asked")
-    first = materialize(best(search_regions(corpus, queries, k, metric, block_rows), k, metric), "own-region")
+    queries = materialize(in_blocks(with_region(queries.select("query_id", "vector"), centres), "query_id", block_rows), "asked")
+
+    def blocks(rows: DataFrame, key: str, *keep: str) -> DataFrame:
+        return packed(rows, key, ("region", *keep)).withColumn("region", F.get("region", F.lit(0)))  # all the same
+
+    stored = materialize(blocks(corpus, "id"), "packed-regions")
+    own = F.col("region") == F.col("c_region")
+    first = materialize(best(meet(blocks(queries, "query_id"), stored, k, metric, size, own), k, metric), "own-region")
     worst = first.filter(F.col("rank") == k - 1).select("query_id", F.col("score").alias("worst"))
-    left = materialize(regions_left(queries.join(worst, "query_id", "left"), centres, radii, metric), "regions-left")
-    return best(first.drop("rank").unionByName(search_regions(corpus, left, k, metric, block_rows).drop("rank")), k, metric)
+    queries = materialize(queries.join(worst, "query_id", "left"), "bounded-queries")
+    left = regions_left(queries, centres, radii, metric).groupBy("block").agg(F.collect_set("region").alias("regions"))
+    others = blocks(queries, "query_id", "worst").join(F.broadcast(left), "block")  # one row per block
+    found = meet(others, stored, k, metric, size, F.array_contains("regions", F.col("c_region")))
+    return best(first.drop("rank").unionByName(found), k, metric)

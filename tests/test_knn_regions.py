@@ -1,3 +1,6 @@
+import contextlib
+import io
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -38,3 +41,14 @@ def test_vectors_without_clusters_and_small_regions(spark):
     for metric in ("l2", "dot"):
         got = knn_regions.knn_by_region(corpus, queries, 30, metric, block_rows=10).collect()
         assert sorted(got) == sorted(knn(corpus, queries, 30, metric).collect())
+
+
+@pytest.mark.parametrize("metric", ["dot"])
+def test_vectors_are_shuffled_once_however_many_blocks_they_meet(spark, clustered, metric):
+    queries = clustered.select(F.col("id").alias("query_id"), "vector")
+    for search in (knn, knn_regions.knn_by_region):
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            search(clustered, queries, 7, metric, block_rows=60).explain()
+        assert "CartesianProduct" in out.getvalue()
+        assert "Generate" not in out.getvalue()  # no copies of rows
