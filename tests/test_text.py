@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tabvec.operators.text import html_to_text, split_text
+from tabvec.operators.text import chunk_documents, html_to_text, pages_to_documents, split_text
 from tabvec.plans import pages
 
 
@@ -81,3 +83,12 @@ def test_question_chunks(spark, data_dir, duck):
         by_id.setdefault(r.id, []).append(r.text)
     expected_rows = sum(len(split_text(b)) for _, b in bodies)
     assert len(got) == expected_rows
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    pages = spark.createDataFrame([(1, "u", "<p>a b</p>")], "page_id long, url string, html string")
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        chunk_documents(pages_to_documents(pages), "text", ["page_id"], 500).explain()
+    # plain functions get about a hundred rows at a time, Arrow functions thousands; each runs once
+    assert out.getvalue().count("BatchEvalPython") == 2 and "ArrowEvalPython" not in out.getvalue()
