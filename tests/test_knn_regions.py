@@ -52,3 +52,13 @@ def test_vectors_are_shuffled_once_however_many_blocks_they_meet(spark, clustere
             search(clustered, queries, 7, metric, block_rows=60).explain()
         assert "CartesianProduct" in out.getvalue()
         assert "Generate" not in out.getvalue()  # no copies of rows
+
+
+@pytest.mark.parametrize("metric", ["dot", "l2"])
+def test_omitted_ids_make_room_for_the_next_best(spark, clustered, metric):
+    queries = clustered.where("id % 50 = 0").select(F.col("id").alias("query_id"), "vector")
+    found = knn(clustered, queries, 30, metric, block_rows=200)
+    known = found.where("rank % 2 = 0").groupBy("query_id").agg(F.collect_list("id").alias("omitted"))
+    got = knn(clustered, queries.join(known, "query_id"), 15, metric, block_rows=200)
+    want = found.where("rank % 2 = 1").withColumn("rank", F.expr("cast((rank - 1) / 2 as int)"))
+    assert got.count() == 450 and sorted(got.collect()) == sorted(want.collect())
