@@ -6,9 +6,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabvec.operators.ann import build_index, read_leaves, read_meta, read_postings, search_index, update_index
+from tabvec.operators.ann import build_index, query_blocks, read_leaves, read_meta, read_postings, search_index, update_index
 from tabvec.operators.ann_codes import codebook, decode, encode, parts_of
-from tabvec.operators.ann_tree import best_leaves, build_tree
+from tabvec.operators.ann_tree import all_scored, best_leaves, build_tree
 from tabvec.operators.knn import knn
 from tabvec.plans import vectors
 from tabvec.workspace import run_dir
@@ -50,6 +50,18 @@ def test_tree_finds_the_best_leaves_and_scores_a_fraction():
     assert best_leaves(build_tree(means[:1]), means[0], 3)[0] == [0]
 
 
+def test_scoring_all_leaves_finds_those_of_the_tree():
+    means, queries = clusters(100, 16, 10), clusters(20, 16, 10, seed=1)
+    tree = build_tree(means)
+    for query, (found, scores) in zip(queries, all_scored(tree, queries, 80), strict=True):
+        want, best, _ = best_leaves(tree, query, 80)
+        assert set(found) == set(want) and np.allclose(scores, best, atol=1e-4)
+
+
+def test_codes_are_copied_for_few_blocks_of_queries():
+    assert [query_blocks(n, 8, 36) for n in (0, 5000, 200_000, 500_000)] == [1, 5, 36, 62]  # 489 blocks of 1,024 queries in the last case
+
+
 def test_codes_take_96_bytes_for_768_components():
     x = clusters(2000, 768, 10)
     parts = parts_of(768)
