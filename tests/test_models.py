@@ -8,8 +8,9 @@ import uuid
 import pytest
 
 import numpy as np
+import pandas as pd
 
-from tabvec.operators.models import EchoChatModel, HashingEmbedder, Throttle, embed_texts, first_choice_content
+from tabvec.operators.models import EchoChatModel, HashingEmbedder, Throttle, _pieces, embed_texts, first_choice_content
 from tabvec.plans import embeddings
 from tabvec.sources.jsonl import read_pages
 from tabvec.workspace import run_dir
@@ -173,3 +174,10 @@ def test_job_wide_rate_is_respected(spark):
     elapsed = time.monotonic() - start
     assert len(out) == 40 and all(r.ok for r in out)
     assert elapsed >= 40 / 20 * 0.9  # 4 tasks at 5 calls/s each, 10 calls per task
+
+
+def test_vectors_leave_a_task_in_small_frames():
+    frame = pd.DataFrame({"text": [str(i) for i in range(2503)]})
+    pieces = list(_pieces(iter([frame]), 7))
+    assert pd.concat(pieces, ignore_index=True).equals(frame)
+    assert max(map(len, pieces)) <= 1000 and all(len(p) % 7 == 0 for p in pieces[:-1])  # no batch is cut
