@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from tabvec.functions.scalars import first_paren_year
 from tabvec.operators.ratings import link_counts
 from tabvec.sources.tables import read_table
-from tabvec.streaming.parts import add_part, read_parts
+from tabvec.streaming.parts import add_part, read_parts, unseen
 from tabvec.streaming.sources import stream_table
 from tabvec.workspace import run_dir
 
@@ -116,18 +116,22 @@ def stream_film_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ de-duplicated delivery
 
 def start_distinct_ratings(ratings: DataFrame, out_path: str, checkpoint: str):
-    """Emit each distinct rating row the first time it arrives. The seen rows are kept in the
-    state store (no watermark: repeats are dropped however far apart they arrive); the Parquet
-    file sink commits each batch once, so a restart never emits a row twice."""
-    distinct = ratings.dropDuplicates(["userId", "movieId", "rating", "timestamp"])
-    return distinct.writeStream.format("parquet").option("path", out_path) \
-        .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+    """Emit each distinct rating row the first time it arrives, however far apart its repeats are.
+
+    The stored rows tell what has been seen, so nothing is held in memory between batches. Each
+    batch has a folder of its own, which a replayed batch replaces: a restart never emits a row twice."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        unseen(batch.distinct(), batch.columns, out_path, batch_id).write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+
+    return ratings.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def stream_distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     out, cp = run_dir(spark, "stream_distinct_ratings"), run_dir(spark, "checkpoint")
     start_distinct_ratings(stream_table(spark, data_dir, "film_ratings"), out, cp).awaitTermination()
-    return spark.read.schema(read_table(spark, data_dir, "film_ratings").schema).parquet(out)
+    schema = read_table(spark, data_dir, "film_ratings").schema
+    return spark.read.schema(schema).parquet(out).select(*schema.names)
 
 
 STREAM_FILM_RATING_COUNTS_SQL = """

@@ -10,7 +10,7 @@ from tabvec.plans import chat, films
 from tabvec.streaming import chat as schat
 from tabvec.streaming import questions as squestions
 from tabvec.streaming import ratings as sratings
-from tabvec.workspace import run_dir
+from tabvec.workspace import path_exists, run_dir
 from tests.conftest import assert_same_bag, bag
 
 CASES = {
@@ -119,3 +119,16 @@ def test_chat_stream_answers_after_turns_arrive_in_parts(spark, data_dir):
     got = {r.conv_id: (r.reply, r.ok) for r in schat.latest_answers(spark, out).collect()}
     want = {r.conv_id: (r.reply, r.ok) for r in chat.answer_conversations(spark, data_dir).collect()}
     assert got == want
+
+
+def test_seen_rows_are_kept_in_the_table_not_in_memory(spark):
+    nan = float("nan")
+    first = [(1, 2, 3.5, 10), (1, 2, 3.5, 10), (1, 2, None, None), (1, 3, nan, 10)]  # made up, like all rows here
+    second = [(1, 2, None, None), (1, 2, 3.5, 10), (1, 3, nan, 10), (1, 2, 3.5, 11), (1, 2, 3.5, 11)]
+    src, out, cp = run_dir(spark, "t-src"), run_dir(spark, "t-out"), run_dir(spark, "t-cp")
+    for rows in (first, second):
+        rows = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long")
+        rows.coalesce(1).write.mode("append").parquet(src)
+        sratings.start_distinct_ratings(spark.readStream.schema(rows.schema).parquet(src), out, cp).awaitTermination()
+    assert bag(spark.read.parquet(out).drop("batch_id").collect()) == bag([*first[1:], (1, 2, 3.5, 11)])
+    assert not path_exists(spark, f"{cp}/state")
