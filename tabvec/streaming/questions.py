@@ -2,68 +2,45 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tabvec.operators.materialize import materialize
 from tabvec.operators.models import HashingEmbedder
 from tabvec.operators.questions import question_text
 from tabvec.operators.text_vectors import embed_once
+from tabvec.streaming.parts import unseen
 from tabvec.streaming.sources import stream_table
 from tabvec.workspace import run_dir
 
-_FIRST_SCHEMA = T.StructType([T.StructField("id", T.LongType()), T.StructField("text", T.StringType())])
-_SEEN_SCHEMA = T.StructType([T.StructField("seen", T.BooleanType())])
-
-
-def _first_arrival(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest-arriving row of an id the first time the id is seen; later rows of the
-    id (repeats, later snapshots) are ignored. Arrival order is (file time, file, row)."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    first = min(
-        (row for pdf in frames for row in zip(pdf["_mtime"], pdf["_file"], pdf["_row"], pdf["text"])),
-        key=lambda r: r[:3],
-    )
-    state.update((True,))
-    yield pd.DataFrame({"id": [key[0]], "text": [first[3]]})
-
-
-def first_texts(questions: DataFrame) -> DataFrame:
-    """Streaming (id, text): one row per question id, from its first arriving row."""
-    tagged = questions.select(
-        "id", question_text().alias("text"),
-        F.col("_metadata.file_modification_time").alias("_mtime"),
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-    return tagged.groupBy("id").applyInPandasWithState(
-        _first_arrival, _FIRST_SCHEMA, _SEEN_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+
+def arriving_texts(questions: DataFrame) -> DataFrame:
+    """``id, text`` of every question row, with its place in the order of arrival: file time, file, row."""
+    place = F.struct("_metadata.file_modification_time", "_metadata.file_path", "_metadata.row_index")
+    return questions.select("id", question_text().alias("text"), place.alias("place"))
+
+
+def first_texts(arriving: DataFrame) -> DataFrame:
+    """``id, text``: one row per question id, from its first arriving row."""
+    return arriving.groupBy("id").agg(F.min_by("text", "place").alias("text"))
 
 
 def start_embed_questions(questions: DataFrame, model: Callable, out_path: str, checkpoint: str):
     """Embed each id's first text once (batches of five, embed_texts' failure rule) into the table at ``out_path``.
 
-    The seen ids live in the state store, and each micro-batch has a folder of its own, so a restart
+    Ids stored by earlier batches are left out, and each micro-batch has a folder of its own, so a restart
     stores no id twice. Vectors are kept by text beside the table, in ``<out_path>_vectors``, before
     the batch is written: a replayed batch sends no text again that the model has answered."""
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch, "first_texts")
+        rows = materialize(unseen(first_texts(batch), ["id"], out_path, batch_id), "first_texts")
         vectors = embed_once(rows, f"{out_path}_vectors", "stream", model)
         rows.join(vectors, "text", "left").select(
             "id", "embedding", F.coalesce("ok", F.lit(False)).alias("ok"), "error").write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
 
-    return first_texts(questions).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).outputMode(
-        "append").trigger(availableNow=True).start()
+    return arriving_texts(questions).writeStream.foreachBatch(store).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def stream_embed_questions(spark: SparkSession, data_dir: str, model: Callable | None = None) -> DataFrame:

@@ -132,3 +132,14 @@ def test_seen_rows_are_kept_in_the_table_not_in_memory(spark):
         sratings.start_distinct_ratings(spark.readStream.schema(rows.schema).parquet(src), out, cp).awaitTermination()
     assert bag(spark.read.parquet(out).drop("batch_id").collect()) == bag([*first[1:], (1, 2, 3.5, 11)])
     assert not path_exists(spark, f"{cp}/state")
+
+
+def test_seen_questions_are_kept_in_the_table_not_in_memory(spark):
+    schema = "id long, title string, body string"
+    src, out, cp = run_dir(spark, "t-src"), run_dir(spark, "t-out"), run_dir(spark, "t-cp")
+    for rows in ([(1, "a", "b"), (1, "later", "b"), (2, None, "b")], [(2, "late", "b"), (1, "late", "b"), (3, "c", "d")]):  # made up
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(src)
+        squestions.start_embed_questions(spark.readStream.schema(schema).parquet(src), lambda texts: [[float(len(t))] for t in texts], out, cp).awaitTermination()
+    got = {r.id: (r.embedding, r.ok) for r in spark.read.parquet(out).collect()}
+    assert got == {1: ([3.0], True), 2: (None, False), 3: ([3.0], True)} and spark.read.parquet(out).count() == 3
+    assert not path_exists(spark, f"{cp}/state")
