@@ -6,10 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tabvec.operators.ann import build_index, query_blocks, read_leaves, read_meta, read_postings, search_index, update_index
+from tabvec.operators.ann import _highest, build_index, query_blocks, read_leaves, read_meta, read_postings, search_index, update_index
 from tabvec.operators.ann_codes import codebook, decode, encode, parts_of
 from tabvec.operators.ann_tree import all_scored, best_leaves, build_tree
-from tabvec.operators.knn import knn
+from tabvec.operators.knn import knn, meet, packed
 from tabvec.plans import vectors
 from tabvec.workspace import run_dir
 from tests.conftest import sf_dir
@@ -132,3 +132,17 @@ def test_euclidean_search_with_text_ids(spark):
     got = search_index(spark, path, asked(stored), k=4).collect()
     assert len({(r.query_id, int(r.id)) for r in got} & want) >= 0.9 * len(want)
     assert all(r.score < 1e-6 for r in got if r.query_id == int(r.id))
+
+
+def test_shortlists_take_only_vectors_that_can_still_enter():
+    scores = np.array([[5, 1, 4, 3], [2, 9, 8, 7]], np.float32)
+    probed, slot = np.array([[True, False], [True, True]]), np.array([0, 0, 1, 0])  # the third vector lies in the second leaf
+    best, at = _highest(scores, 3, np.array([2, 7], np.float32), probed, slot)
+    assert [[(int(a), float(s)) for a, s in zip(*row) if s > -np.inf] for row in zip(at, best)] == [[(0, 5.0), (3, 3.0)], [(1, 9.0), (2, 8.0)]]
+
+
+def test_listed_ids_are_sought_in_their_own_block_only(spark):
+    corpus = spark.createDataFrame([(0, 1, [1.0]), (1, 2, [2.0]), (1, 3, [3.0])], "block int, id long, vector array<float>")
+    queries = spark.createDataFrame([(0, 7, [1.0], [1, 2, 3], [0, 1, 0])], "block int, query_id long, vector array<float>, listed array<long>, homes array<int>")
+    found = meet(packed(queries, "query_id", ("listed", "homes")), packed(corpus, "id"), 5, "dot", 12)
+    assert sorted((r.query_id, r.id, r.score) for r in found.collect()) == [(7, 1, 1.0), (7, 2, 2.0)]  # 3 was named with another block
